@@ -19,3 +19,18 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so pandas UDFs defined here run
+    on executors that do not have the package installed."""
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:  # pyspark missing or too old: the package must then be installed
+        pass
+
+
+_ship_by_value()

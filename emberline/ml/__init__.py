@@ -1,0 +1 @@
+"""Model evaluation, training, tuning, scoring and explanation."""

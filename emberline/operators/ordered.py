@@ -122,3 +122,44 @@ def _neighbour_exprs(cols, pos, w, wr, previous, following) -> dict[str, Column]
 
 def helper_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("__")]
+
+
+def running_sums(df: DataFrame, order_by: list[Column], sums: dict[str, Column],
+                 block: Column, partition_by: list[str] = ()) -> DataFrame:
+    """Add inclusive running sums along an order, computed block by block.
+
+    ``block`` must not decrease along ``order_by`` within a partition (for
+    example the high bits of a hash that leads the order). Rows are summed
+    inside their (partition, block) with a window; a per-block summary,
+    scanned within each partition, supplies each block's starting totals.
+    The summary has one row per block, so no task ever holds a whole
+    partition.
+    """
+    part = list(partition_by)
+    staged = df.withColumn(_BLOCK, block)
+    w = Window.partitionBy(*part, _BLOCK).orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = staged.withColumns({f"__local_{k}": F.sum(v).over(w) for k, v in sums.items()})
+    summary = staged.groupBy(*part, _BLOCK).agg(*[F.sum(v).alias(f"__blk_{k}") for k, v in sums.items()])
+    sw = Window.partitionBy(*part).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*part, _BLOCK, *[
+        F.coalesce(F.sum(f"__blk_{k}").over(sw), F.lit(0)).alias(f"__start_{k}") for k in sums])
+    out = local.join(summary, [*part, _BLOCK], "left")
+    out = out.withColumns({f"__cum_{k}": F.col(f"__start_{k}") + F.col(f"__local_{k}") for k in sums})
+    return out.drop(_BLOCK, *[f"__local_{k}" for k in sums], *[f"__start_{k}" for k in sums])
+
+
+def hash_rank(df: DataFrame, keys: list[str], seed: int, partition_by: list[str] = (),
+              bucket_bits: int = 16) -> DataFrame:
+    """Add ``__rank`` (0-based) in a seeded pseudo-random order within each partition.
+
+    The order is (xxhash64(seed, keys), keys), so it depends only on the seed
+    and the row keys, never on how the data is partitioned. The hash's high
+    bits form the blocks of ``running_sums``.
+    """
+    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
+    staged = df.withColumn("__h", h)
+    order = [F.col("__h")] + [F.col(k) for k in keys]
+    out = running_sums(staged, order, {"one": F.lit(1)},
+                       F.shiftright(F.col("__h"), 64 - bucket_bits), partition_by)
+    return out.withColumn("__rank", (F.col("__cum_one") - 1).cast("long")).drop("__cum_one", "__h")
