@@ -16,7 +16,8 @@ from emberline.functions.calendar import season_of_date
 from emberline.functions.dates import parse_loose_date
 from emberline.functions.grid import cell_coordinate, cell_index
 from emberline.functions.numbers import nan_to_null, parse_decimal
-from emberline.operators.keyed import largest_first, latest_first, preference, smallest_nulls_first
+from emberline.operators.keyed import (largest_first, latest_first, preference, smallest_nulls_first,
+                                       smallest_nulls_last)
 from emberline.schema import CELL_DAY_KEY, MEASURES, TARGET
 
 # Fire-report columns in table order.
@@ -73,14 +74,14 @@ def grid_weather_cell_day(readings: DataFrame, measures: list[str] = MEASURES,
 def fire_preference():
     """Preferred report of a fire: latest, then largest size (nulls last),
     then smallest status, then smallest remarks (nulls first); the remaining
-    columns only make the choice deterministic."""
+    columns, known values first, only make the choice deterministic."""
     return preference(
         latest_first("reported_at"),
         largest_first("fire_size_ha"),
         F.col("fire_status"),
         smallest_nulls_first("remarks"),
-        *[F.col(c) for c in ("fire_number", "ignition_date", "latitude", "longitude",
-                             "fire_cause", "fire_centre")],
+        smallest_nulls_last("fire_number", "ignition_date", "latitude", "longitude",
+                            "fire_cause", "fire_centre"),
     )
 
 

@@ -40,7 +40,8 @@ SELECT fire_id, fire_number, ignition_date, latitude, longitude, fire_size_ha, f
 FROM (
   SELECT *, row_number() OVER (PARTITION BY fire_id ORDER BY reported_at DESC,
            fire_size_ha DESC NULLS LAST, fire_status ASC NULLS FIRST, remarks ASC NULLS FIRST,
-           fire_number, ignition_date, latitude, longitude, fire_cause, fire_centre) AS rn,
+           fire_number NULLS LAST, ignition_date NULLS LAST, latitude NULLS LAST, longitude NULLS LAST,
+           fire_cause NULLS LAST, fire_centre NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY fire_id) AS n_reports
   FROM fire_reports)
 WHERE rn = 1

@@ -39,3 +39,11 @@ def preference(*parts: Column | list[Column]) -> Column:
     for p in parts:
         flat.extend(p if isinstance(p, list) else [p])
     return F.struct(*flat)
+
+
+def smallest_nulls_last(*cols: str) -> list[Column]:
+    """Ascending keys preferring known values, then the smaller one."""
+    out: list[Column] = []
+    for c in cols:
+        out += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
+    return out
