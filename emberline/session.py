@@ -35,3 +35,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def right_size(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """Coalesce ``df`` to about ``rows_per_partition`` rows per partition.
+
+    Iterative learners run one job per iteration, and each job pays a fixed
+    cost per task; a small training table spread over many partitions spends
+    its time on scheduling. Large tables keep one partition per
+    ``rows_per_partition`` rows, so parallelism still grows with the data.
+    """
+    import math
+    n = df.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
