@@ -28,7 +28,7 @@ def node_table(spark: SparkSession, model: PipelineModel) -> tuple[DataFrame, li
         F.col("treeID").alias("tree"), F.col("nodeData.id").alias("node"),
         F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.featureIndex").alias("feature"),
-        F.col("nodeData.split.leftCategoriesOrThreshold")[0].alias("threshold"),
+        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
         F.col("nodeData.gain").alias("gain"), F.col("nodeData.impurityStats")[0].alias("cover"),
         F.col("nodeData.prediction").alias("value"))
     return nodes, [float(w) for w in ens.treeWeights]
