@@ -1,4 +1,4 @@
-"""Pipeline stages learned from training rows only: exact-median imputation
+"""Pipeline stages learned from training rows only: median imputation
 and population-std scaling.
 
 Both are ``pyspark.ml`` Estimators whose fitted statistics (one number per
@@ -51,7 +51,8 @@ class MedianImputerModel(Model, HasInputCols, _HasStats, DefaultParamsReadable,
 
 
 class MedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns each column's exact median (linear interpolation); all-null columns stay null."""
+    """Learns each column's median (exact, by linear interpolation, up to ten million
+    values per column; a sketch beyond). All-null columns stay null."""
 
     @keyword_only
     def __init__(self, inputCols=None):

@@ -132,8 +132,9 @@ def fill_from_related(df: DataFrame, cols: list[str] = MEASURES,
 
 
 def fill_median(df: DataFrame, cols: list[str] = MEASURES, fit_on: DataFrame | None = None,
-                exact: bool = True) -> DataFrame:
-    """Gaps take the column median (of ``fit_on`` when given, else of ``df``)."""
+                exact: bool | None = None) -> DataFrame:
+    """Gaps take the column median (of ``fit_on`` when given, else of ``df``);
+    exact up to ten million values per column, sketched beyond."""
     source = fit_on if fit_on is not None else df
     med = {r["column_name"]: r["median"] for r in median_per_column(source, cols, exact).collect()}
     fills = {c: F.coalesce(F.col(c).cast("double"), F.lit(med.get(c)).cast("double")) for c in cols}

@@ -31,8 +31,26 @@ def percentile_exprs(value: str, probs: list[float], exact: bool = True,
     return F.percentile_approx(F.col(value), [float(p) for p in probs], accuracy)
 
 
-def median_per_column(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:
-    """(column_name, median) of each column's non-null values."""
+def median_per_column(df: DataFrame, cols: list[str], exact: bool | None = None,
+                      max_exact: int = 10_000_000, accuracy: int = 1_000_000) -> DataFrame:
+    """(column_name, median) of each column's non-null values.
+
+    An exact median keeps every distinct value of its column in the task that
+    finishes the group. With ``exact=None`` a column is summarised exactly only
+    while it holds at most ``max_exact`` values; larger columns use a sketch
+    whose rank error is at most n/``accuracy``, so no task's memory grows with
+    the table.
+    """
     long = unpivot(df, cols).where(F.col("value").isNotNull())
-    return (long.groupBy("column_name")
-            .agg(percentile_exprs("value", [0.5], exact)[0].alias("median")))
+    if exact is not None:
+        return (long.groupBy("column_name")
+                .agg(percentile_exprs("value", [0.5], exact, accuracy)[0].alias("median")))
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first()
+    small = [c for c in cols if counts[c] <= max_exact]
+    large = [c for c in cols if counts[c] > max_exact]
+    parts = []
+    for chosen, is_exact in ((small, True), (large, False)):
+        if chosen:
+            part = long.where(F.col("column_name").isin(chosen)).groupBy("column_name")
+            parts.append(part.agg(percentile_exprs("value", [0.5], is_exact, accuracy)[0].alias("median")))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

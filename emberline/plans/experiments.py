@@ -33,7 +33,6 @@ from emberline.schema import CELL_DAY_KEY
 from emberline.session import scratch_path
 
 
-
 def screen_features(train_rows: DataFrame, candidates: list[str]) -> list[str]:
     """Candidates that are neither empty nor near constant on the training rows."""
     flagged = columns.near_constant_columns(train_rows, candidates)

@@ -23,7 +23,7 @@ from emberline.operators import features as feat
 from emberline.plans.features import LABEL_THRESHOLD, labelled
 from emberline.plans.training import runs_table
 from emberline.schema import CELL_DAY_KEY, MEASURES, TARGET
-from emberline.session import right_size, scratch_path
+from emberline.session import cut_lineage, right_size, scratch_path
 
 MODEL_FEATURES = ["longitude", "latitude", "n_readings"] + MEASURES + ["year", "month", "day_of_year"]
 
@@ -35,7 +35,9 @@ def model_frame(spark: SparkSession, folder: str, stratify: bool = True, seed: i
     split = feat.split_dataset(j, CELL_DAY_KEY, "label" if stratify else None, seed)
     folds = feat.assign_folds(split.where(F.col("split") == "train").select(*CELL_DAY_KEY, "label"),
                               CELL_DAY_KEY, 5, "label" if stratify else None, seed)
-    df = right_size(split.join(folds.select(*CELL_DAY_KEY, "fold"), CELL_DAY_KEY, "left")).cache()
+    # Stored once in the shared folder: every optimiser iteration then plans
+    # and reads a one-step scan instead of the whole split-and-fold lineage.
+    df = cut_lineage(right_size(split.join(folds.select(*CELL_DAY_KEY, "fold"), CELL_DAY_KEY, "left")))
     return df, train.usable_features(df.where(F.col("split") == "train"), MODEL_FEATURES)
 
 
@@ -150,8 +152,7 @@ def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
     tr = df.where(F.col("split") == "train")
     parts = []
     for k in range(5):
-        fit_rows = tr.where(F.col("fold") != k)
-        model = train.train_linear_svm(fit_rows, cols, C=1.0)
+        model = train.train_linear_svm(tr.where(F.col("fold") != k), cols, C=1.0)
         parts.append(_margins(model, tr.where(F.col("fold") == k)))
     oof = parts[0]
     for p in parts[1:]:
@@ -188,7 +189,7 @@ def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     lr = train.logistic_estimator(n_fit)
     grid = tune.logistic_grid(lr, n_fit)
     _, table = tune.grid_search(tr, Pipeline(stages=train.preprocessing(cols) + [lr]), grid,
-                                tune.f1_positive())
+                                tune.f1_positive(), parallelism=4)
     return table
 
 
