@@ -84,3 +84,14 @@ SELECT CASE WHEN month(date) IN (12, 1, 2) THEN 'Winter' WHEN month(date) IN (3,
        CAST(sum(n_fires) AS BIGINT) AS n_fires, avg(air_temp) AS mean_air_temp
 FROM ({JOINED_SQL}) j GROUP BY ALL
 """
+
+# Rows and keys of cell-day weather and cell-day fires, and what their join keeps.
+JOIN_AUDIT_SQL = f"""
+WITH w AS ({CELL_DAY_WEATHER_SQL}), f AS ({CELL_DAY_FIRES_SQL}),
+l AS (SELECT date, cell_x, cell_y, count(*) AS n FROM w GROUP BY ALL),
+r AS (SELECT date, cell_x, cell_y, count(*) AS n FROM f GROUP BY ALL)
+SELECT (SELECT count(*) FROM w) AS left_rows, (SELECT count(*) FROM f) AS right_rows,
+       (SELECT count(*) FROM l) AS left_keys, (SELECT count(*) FROM r) AS right_keys,
+       (SELECT count(*) FROM l JOIN r USING (date, cell_x, cell_y)) AS matched_keys,
+       (SELECT count(*) FROM w JOIN f USING (date, cell_x, cell_y)) AS result_rows
+"""

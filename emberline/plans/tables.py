@@ -44,3 +44,10 @@ def near_constant_measures(spark: SparkSession, folder: str) -> DataFrame:
     from emberline.operators.columns import near_constant_columns
     from emberline.schema import MEASURES
     return near_constant_columns(weather_cell_days(spark, folder), MEASURES)
+
+
+def join_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and keys of cell-day weather and fires, and how many the join keeps."""
+    from emberline.operators.audit import join_audit as audit
+    from emberline.schema import CELL_DAY_KEY
+    return audit(weather_cell_days(spark, folder), fire_cell_days(spark, folder), CELL_DAY_KEY)

@@ -41,3 +41,16 @@ def test_current_fire_reports_match_sql(spark, sf001):
     from emberline.sources.tables import fire_reports
     assert_matches(gridding.current_fire_reports(fire_reports(spark, sf001)), sf001,
                    gridding_sql.CURRENT_FIRES_SQL)
+
+
+def test_join_audit_matches_sql(spark, sf001):
+    assert_matches(tables.join_audit(spark, sf001), sf001, gridding_sql.JOIN_AUDIT_SQL, rel=0)
+
+
+def test_join_audit_counts_repeated_and_null_keys(spark):
+    from emberline.operators.audit import join_audit
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (1, "z"), (3, "w"), (None, "n")], "k int, v string")
+    r = join_audit(left, right, ["k"]).first().asDict()
+    assert r == {"left_rows": 4, "right_rows": 5, "left_keys": 3, "right_keys": 3, "matched_keys": 1,
+                 "result_rows": left.join(right, "k").count()}
