@@ -73,3 +73,28 @@ def test_approx_summary_within_bounds(spark, sf01):
         assert a["count"] == e["count"]
         if e["unique_values"]:
             assert abs(a["unique_values"] - e["unique_values"]) <= 0.05 * e["unique_values"] + 1e-9
+
+
+def test_spearman_with_a_hot_value_matches_pandas(spark):
+    import random
+
+    import pandas as pd
+
+    from emberline.operators.correlation import spearman
+    rnd = random.Random(9)
+    rows = []
+    for i in range(600):
+        x = 0.0 if i % 3 == 0 else round(rnd.gauss(0, 3), 1)  # a third of x is exactly zero
+        y = None if i % 11 == 0 else round(x + rnd.gauss(0, 2), 0)
+        z = -float(i % 5)
+        rows.append((x, y, z))
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    pdf = pd.DataFrame(rows, columns=["x", "y", "z"])
+    for limit in (0, 10_000):  # ranks from counts, and from one window per pair
+        got = {(r["column_a"], r["column_b"]): (r["n"], r["rho"])
+               for r in spearman(df, [("x", "y"), ("x", "z"), ("y", "z")], max_window_rows=limit).collect()}
+        assert len(got) == 3
+        for (a, b), (n, rho) in got.items():
+            both = pdf[[a, b]].dropna()
+            assert n == len(both)
+            assert rho == pytest.approx(both[a].rank().corr(both[b].rank()), abs=1e-12)
