@@ -53,7 +53,8 @@ def numeric_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def spearman_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Rank correlation of every pair among the measures and fire size."""
-    return correlation.spearman(joined_weather_fires(spark, folder),
+    # Cached: the ranking first measures the largest pair, then ranks.
+    return correlation.spearman(joined_weather_fires(spark, folder).cache(),
                                 correlation.all_pairs(MEASURES + [TARGET]))
 
 
@@ -66,7 +67,7 @@ def target_rho(j: DataFrame) -> DataFrame:
 
 def target_correlations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most positive and k most negative rank correlates of fire size."""
-    rho = target_rho(joined_weather_fires(spark, folder)).where(F.col("rho").isNotNull()).cache()
+    rho = target_rho(joined_weather_fires(spark, folder).cache()).where(F.col("rho").isNotNull()).cache()
     top = profile.ranked(rho, "rho", k, ascending=False, tie=["position"])
     bottom = profile.ranked(rho, "rho", k, ascending=True, tie=["position"])
     return (top.select(F.lit("top").alias("side"), "rank", "column_name", "rho")
