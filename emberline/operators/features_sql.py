@@ -14,3 +14,21 @@ SELECT label, count, 100.0 * count / sum(count) OVER () AS percent,
        (count(*) OVER () < 2 OR min(count) OVER () < 0.10 * sum(count) OVER ()) AS minority_warning
 FROM c
 """
+
+# Balancing weights per class when the smaller of two classes is under a fifth
+# of the rows: n / (2 n_c), and n_0 / n_1 on class 1 for boosting; else 1.
+CLASS_WEIGHTS_SQL = f"""
+WITH c AS (
+  SELECT CAST(CASE WHEN fire_size_ha >= 0.01 THEN 1 ELSE 0 END AS INTEGER) AS label, count(*) AS count
+  FROM ({JOINED_SQL}) j
+  WHERE fire_size_ha IS NOT NULL
+  GROUP BY 1),
+t AS (
+  SELECT *, sum(count) OVER () AS n, min(count) OVER () AS m, count(*) OVER () AS k,
+         max(CASE WHEN label = 0 THEN count END) OVER () AS n0
+  FROM c)
+SELECT label, count,
+       CASE WHEN k = 2 AND m < 0.2 * n THEN CAST(n AS DOUBLE) / (2.0 * count) ELSE 1.0 END AS weight,
+       CASE WHEN k = 2 AND m < 0.2 * n AND label = 1 THEN CAST(n0 AS DOUBLE) / count ELSE 1.0 END AS boost_weight
+FROM t
+"""

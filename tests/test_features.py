@@ -16,3 +16,16 @@ def test_class_distribution_on_odd_tables(spark, data_root):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     assert_matches(features.class_distribution(spark, odd), odd, features_sql.CLASS_DISTRIBUTION_SQL)
+
+
+def test_class_weights_match_sql(spark, sf01):
+    assert_matches(features.class_weights(spark, sf01), sf01, features_sql.CLASS_WEIGHTS_SQL)
+
+
+def test_class_weights_balance_a_rare_class(spark):
+    from emberline.operators.features import class_weights
+    # Made-up labels: 3 positives in 20 rows, a rare class.
+    df = spark.createDataFrame([(1,)] * 3 + [(0,)] * 17, "label int")
+    got = {r["label"]: (r["weight"], r["boost_weight"]) for r in class_weights(df).collect()}
+    assert got[0] == (pytest.approx(20 / 34), 1.0)
+    assert got[1] == (pytest.approx(20 / 6), pytest.approx(17 / 3))
