@@ -32,3 +32,17 @@ SELECT label, count,
        CASE WHEN k = 2 AND m < 0.2 * n AND label = 1 THEN CAST(n0 AS DOUBLE) / count ELSE 1.0 END AS boost_weight
 FROM t
 """
+
+# Fire size with its bias-corrected skewness G1 (0 below three values or when
+# constant); log1p of it as the target when G1 exceeds 1.
+SKEWED_TARGET_TRANSFORM_SQL = f"""
+WITH j AS ({JOINED_SQL}),
+s AS (
+  SELECT COALESCE(CASE WHEN count(fire_size_ha) < 3 THEN NULL WHEN var_pop(fire_size_ha) = 0 THEN 0.0
+                       ELSE skewness(fire_size_ha) END, 0.0) AS skew
+  FROM j)
+SELECT date, cell_x, cell_y, fire_size_ha,
+       CASE WHEN skew > 1 THEN ln(1 + fire_size_ha) ELSE fire_size_ha END AS target,
+       skew > 1 AS transformed, skew
+FROM j, s
+"""

@@ -29,3 +29,7 @@ def test_class_weights_balance_a_rare_class(spark):
     got = {r["label"]: (r["weight"], r["boost_weight"]) for r in class_weights(df).collect()}
     assert got[0] == (pytest.approx(20 / 34), 1.0)
     assert got[1] == (pytest.approx(20 / 6), pytest.approx(17 / 3))
+
+
+def test_skewed_target_transform_matches_sql(spark, sf01):
+    assert_matches(features.skewed_target_transform(spark, sf01), sf01, features_sql.SKEWED_TARGET_TRANSFORM_SQL)
