@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the feature-preparation reports."""
 
 from emberline.operators.gridding_sql import JOINED_SQL
+from emberline.schema import MEASURES
 
 # Fire days per size class (1 when at least 0.01 ha), their share, and a warning
 # on every row when the smaller class is under a tenth of the rows.
@@ -46,3 +47,16 @@ SELECT date, cell_x, cell_y, fire_size_ha,
        skew > 1 AS transformed, skew
 FROM j, s
 """
+
+# Each measure standardised over all rows: (x - mean) / population std, with a
+# scale of 1 for constant columns; all-null columns stay null.
+_MEASURE_STATS = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in MEASURES)
+_MEASURE_SCALED = ",\n       ".join(
+    f"({c} - s.m_{c}) / CASE WHEN s.s_{c} > 0 THEN s.s_{c} ELSE 1.0 END AS {c}" for c in MEASURES)
+STANDARDIZE_SQL = f"""
+WITH j AS ({JOINED_SQL}),
+s AS (SELECT {_MEASURE_STATS} FROM j)
+SELECT date, cell_x, cell_y,
+       {_MEASURE_SCALED}
+FROM j, s
+"""

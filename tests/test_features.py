@@ -33,3 +33,7 @@ def test_class_weights_balance_a_rare_class(spark):
 
 def test_skewed_target_transform_matches_sql(spark, sf01):
     assert_matches(features.skewed_target_transform(spark, sf01), sf01, features_sql.SKEWED_TARGET_TRANSFORM_SQL)
+
+
+def test_standardize_matches_sql(spark, sf01):
+    assert_matches(features.standardize(spark, sf01), sf01, features_sql.STANDARDIZE_SQL)
