@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import contamination, packing, token_store
+from emberline.llm import contamination, language, packing, private_data, quality, token_store
 from emberline.session import scratch_path
 
 
@@ -44,3 +44,43 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("benchmark.items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "benchmark.items"), 256).alias("items_sha256"),
                         contamination.contaminated().alias("contaminated"))
+
+
+def _part(key: str, parts: int) -> Column:
+    """A row's part (0 to parts - 1) for holding rows out of training, by the checksum of its key as text."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = (table(spark, folder, "labels").where("quality is not null").groupBy("doc_id")
+              .agg((F.avg("quality") >= 0.5).cast("int").alias("quality")))
+    model = quality.fit_quality(docs.where(_part("doc_id", 3) != 1).join(labels, "doc_id"))
+    scored = quality.score_quality(docs, model, result="score", keep=["doc_id"])
+    return scored.select("doc_id", (_part("doc_id", 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those whose language is given."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    net = language.fit_language_net(docs.where(_part("doc_id", 4) != 2))
+    found = language.identify_language(docs, net, keep=["doc_id"])
+    return found.select("doc_id", (_part("doc_id", 4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        F.col("language.score").alias("score"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = private_data.find_private_data(table(spark, folder, "documents"), result="spans", keep=["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(of(*private_data.KINDS)), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
