@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import contamination, language, packing, private_data, quality, token_store
+from emberline.llm import contamination, language, near_copies, packing, private_data, quality, token_store
 from emberline.session import scratch_path
 
 
@@ -84,3 +84,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(of(*private_data.KINDS)), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, and whether it is the group's first."""
+    found = near_copies.near_copies(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"),
+                        F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"))
