@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import contamination, language, near_copies, packing, private_data, quality, token_store
+from emberline.llm import (contamination, language, licenses, near_copies, packing, private_data, quality, token_store,
+                           url_rules)
 from emberline.session import scratch_path
 
 
@@ -91,3 +92,30 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = near_copies.near_copies(table(spark, folder, "documents"))
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"),
                         F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+#: Licences whose phrases a document's counts and first label list cover.
+BASE_LICENSES = ("mit", "apache", "gpl")
+#: What the crawl leaves out: one top-level domain and a German section, but for the English and French ones.
+URL_RULES = [url_rules.Rule("block", "net"), url_rules.Rule("allow", "example.net", "/en/"),
+             url_rules.Rule("block", "example.com", "/de/"), url_rules.Rule("allow", "org", "/fr/")]
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document: counts and places of the common licences, and all labels found."""
+    found = licenses.find_licenses(table(spark, folder, "documents"), result="found", keep=["doc_id"])
+    base = found.withColumn("base", F.filter("found.places", lambda p: p["label"].isin(*BASE_LICENSES)))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return base.select("doc_id", "found.n_words", F.size("base").cast("long").alias("n_base"),
+                       F.array_min(F.transform("base", lambda p: p["start"])).cast("long").alias("first_word"),
+                       F.array_max(F.transform("base", lambda p: p["start"])).cast("long").alias("last_word"),
+                       labels("base").alias("base_labels"), labels("found.places").alias("labels"),
+                       F.coalesce(F.array_max(F.transform("found.places", lambda p: p["score"])), F.lit(0.0)).alias("score"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl rules allow or block every page, and which rule decides."""
+    return url_rules.judge_urls(table(spark, folder, "pages"), URL_RULES, keep=["page_id"])
