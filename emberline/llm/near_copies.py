@@ -324,3 +324,15 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
                       F.when(alone, F.col("key")).otherwise(F.col("first.key")).alias("component"),
                       (alone | (F.col("key").eqNullSafe(F.col("first.key"))
                                 & (F.col("text_hash") == F.col("first.text_hash")))).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: one document of each group stays, unchanged."""
+    kept = stored(near_copies(docs, key=key, text=text, percent=percent).where("kept")
+                  .groupBy(F.col(key).alias("__key"), F.col("text_hash").alias("__text"))
+                  .agg(F.count("*").alias("copies")), "kept-documents")
+    text_hash = F.xxhash64(F.col(f"`{text}`").cast("string"))
+    out = docs.join(kept, F.col(f"`{key}`").eqNullSafe(F.col("__key")) & (text_hash == F.col("__text")), "left_semi")
+    if not kept.where("copies > 1").isEmpty():  # rows that repeat a kept one
+        out = out.withColumn("__text", text_hash).dropDuplicates([key, "__text"]).drop("__text")
+    return out

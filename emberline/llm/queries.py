@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import (contamination, language, licenses, near_copies, packing, private_data, quality, token_store,
-                           url_rules)
+                           url_rules, vector_groups)
 from emberline.session import scratch_path
 
 
@@ -119,3 +119,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl rules allow or block every page, and which rule decides."""
     return url_rules.judge_urls(table(spark, folder, "pages"), URL_RULES, keep=["page_id"])
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every embedding belongs to, and its number of links."""
+    found = vector_groups.group_vectors(table(spark, folder, "embeddings"))
+    return found.withColumnRenamed("component", "component_id")
