@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
 
 _ADJACENT = re.compile(r"\s\s")
-#: Words remembered in each of two generations; about 100 MB for both.
-REMEMBERED = 200_000
+#: Words remembered in each of two generations; about 250 MB for both.
+REMEMBERED = 450_000
 
 
 class _Words(dict):
@@ -25,11 +26,16 @@ class _Words(dict):
     def __init__(self, encode, lead: str):
         super().__init__()
         self.encode, self.lead, self.older = encode, lead, {}
+        self.signs = lru_cache(maxsize=10_000)(encode)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            ids = self.encode(self.lead + word)
+            base = word.rstrip(string.punctuation)
+            if base != word and base[-1:].isalpha():  # signs after a letter are pieces of their own
+                ids = self[base] + self.signs(word[len(base):])
+            else:
+                ids = self.encode(self.lead + word)
         if len(word) < 64:
             if len(self) >= REMEMBERED:
                 self.older = dict(self)
