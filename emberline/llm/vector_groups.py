@@ -28,6 +28,8 @@ SHARD, BLOCK = 65_536, 4_096
 BEAM = 32
 #: Lookups per task that an exact scan audits, and the share of links they must find.
 AUDITED, RECALL = 64, 0.99
+#: Beyond this beam, comparing with the whole shard costs less than searching its graph.
+WIDEST = 256
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -47,13 +49,22 @@ def _opened(path: str) -> tuple[VectorGraph, np.ndarray, np.ndarray, np.ndarray]
 
 
 def links_found(graph: VectorGraph, x: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) whose cosine is ``least`` or more; the beam widens until audits pass."""
+    """Pairs (query, node) whose cosine is ``least`` or more.
+
+    The beam widens until audits pass. Queries that need more than ``WIDEST``
+    are compared with every vector of the shard.
+    """
     beam = min(BEAM, len(x))
     audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     truth = queries[audit] @ x.T >= least
     left = np.arange(len(queries))
     found: list[tuple[np.ndarray, np.ndarray]] = []
     while len(left):
+        if beam > WIDEST:
+            for a in range(0, len(left), 128):
+                q, v = np.nonzero(queries[left[a:a + 128]] @ x.T >= least)
+                found.append((left[a + q], v))
+            break
         ids, near = graph.search(queries[left], beam)
         linked = near >= least - 1e-4  # single precision; verified below
         full = linked.all(1) if beam < len(x) else np.zeros(len(left), dtype=bool)
