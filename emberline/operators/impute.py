@@ -164,7 +164,7 @@ def impute_cascade(df: DataFrame, cols: list[str] = MEASURES,
 
     ``materialize(df, step, name)`` may write and reread (or checkpoint) each
     stage so that later steps and the audit do not recompute earlier ones.
-    Columns with no gaps left are skipped by later steps.
+    Every step runs over all of ``cols``, also those without gaps.
     """
     stages = [df if materialize is None else materialize(df, 0, "input")]
     cur = stages[0]
