@@ -1,18 +1,21 @@
 """Tree-ensemble inspection: per-feature gain and split counts, and exact
-TreeSHAP contributions over a whole table.
+Shapley contributions over a whole table.
 
 Trees are read from the saved model's node table with Spark. Importance is a
-grouped aggregate over that table. TreeSHAP (Lundberg et al., "Consistent
-individualized feature attribution for tree ensembles", 2018, path-dependent
-algorithm) runs per partition in ``mapInPandas`` with the trees broadcast:
-their size is the model's, independent of the data.
+grouped aggregate over that table. For contributions, every leaf is listed once
+with the value ranges that lead to it, and whole Arrow batches are compared
+with those ranges. The list is broadcast: its size is the model's, independent
+of the data. Features left out follow the training rows' shares at each split.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,110 +56,78 @@ def tree_importance(spark: SparkSession, model: PipelineModel, features: list[st
 
 def collect_trees(nodes: DataFrame) -> list[dict]:
     """Trees as arrays indexed by node id (model-sized, safe to hold on the driver)."""
-    pdf = nodes.toPandas()
     trees = []
-    for t, g in pdf.groupby("tree"):
-        n = int(g["node"].max()) + 1
-        arr = {k: np.zeros(n) for k in ("threshold", "cover", "value")}
-        left, right, feat = np.full(n, -1), np.full(n, -1), np.full(n, -1)
-        for r in g.itertuples(index=False):
-            left[r.node], right[r.node], feat[r.node] = r.left, r.right, r.feature
-            arr["threshold"][r.node] = r.threshold if r.threshold == r.threshold and r.threshold is not None else 0.0
-            arr["cover"][r.node], arr["value"][r.node] = r.cover, r.value
-        tree = {"tree": int(t), "left": left, "right": right, "feature": feat, **arr}
-        tree["depth"] = _tree_depth(tree)
-        trees.append(tree)
-    return sorted(trees, key=lambda d: d["tree"])
-
-
-def _extend(fe, zf, of, pw, depth, zero, one, feature):
-    fe[depth], zf[depth], of[depth] = feature, zero, one
-    pw[depth] = 1.0 if depth == 0 else 0.0
-    for i in range(depth - 1, -1, -1):
-        pw[i + 1] += one * pw[i] * (i + 1) / (depth + 1)
-        pw[i] = zero * pw[i] * (depth - i) / (depth + 1)
-
-
-def _unwind(fe, zf, of, pw, depth, idx):
-    one, zero = of[idx], zf[idx]
-    nxt = pw[depth]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = pw[i]
-            pw[i] = nxt * (depth + 1) / ((i + 1) * one)
-            nxt = tmp - pw[i] * zero * (depth - i) / (depth + 1)
-        else:
-            pw[i] = pw[i] * (depth + 1) / (zero * (depth - i))
-    for i in range(idx, depth):
-        fe[i], zf[i], of[i] = fe[i + 1], zf[i + 1], of[i + 1]
-
-
-def _unwound_sum(fe, zf, of, pw, depth, idx):
-    one, zero = of[idx], zf[idx]
-    nxt, total = pw[depth], 0.0
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (depth + 1) / ((i + 1) * one)
-            total += tmp
-            nxt = pw[i] - tmp * zero * (depth - i) / (depth + 1)
-        else:
-            total += (pw[i] / zero) / ((depth - i) / (depth + 1))
-    return total
-
-
-def _recurse(tree, x, phi, node, depth, fe, zf, of, pw, zero, one, feature):
-    fe, zf, of, pw = fe.copy(), zf.copy(), of.copy(), pw.copy()
-    _extend(fe, zf, of, pw, depth, zero, one, feature)
-    left, right = tree["left"][node], tree["right"][node]
-    if left < 0:
-        v = tree["value"][node]
-        for i in range(1, depth + 1):
-            w = _unwound_sum(fe, zf, of, pw, depth, i)
-            phi[fe[i]] += w * (of[i] - zf[i]) * v
-        return
-    f = tree["feature"][node]
-    hot, cold = (left, right) if x[f] <= tree["threshold"][node] else (right, left)
-    cover = tree["cover"][node]
-    inc_zero, inc_one = 1.0, 1.0
-    k = 0
-    while k <= depth and fe[k] != f:
-        k += 1
-    if k != depth + 1:
-        inc_zero, inc_one = zf[k], of[k]
-        _unwind(fe, zf, of, pw, depth, k)
-        depth -= 1
-    _recurse(tree, x, phi, hot, depth + 1, fe, zf, of, pw, tree["cover"][hot] / cover * inc_zero, inc_one, f)
-    _recurse(tree, x, phi, cold, depth + 1, fe, zf, of, pw, tree["cover"][cold] / cover * inc_zero, 0.0, f)
-
-
-def expected_value(tree: dict) -> float:
-    """Cover-weighted mean leaf value of one tree."""
-    leaves = tree["left"] < 0
-    cov = tree["cover"] * leaves
-    return float((cov * tree["value"]).sum() / cov.sum())
-
-
-def shap_row(trees: list[dict], weights: list[float], x: np.ndarray, n_features: int) -> np.ndarray:
-    """Contributions of each feature to the ensemble margin for one row."""
-    total = np.zeros(n_features)
-    for tree, w in zip(trees, weights):
-        depth = int(tree["depth"]) + 2
-        phi = np.zeros(n_features + 1)
-        fe = np.full(depth + 1, -1)
-        zf, of, pw = np.zeros(depth + 1), np.zeros(depth + 1), np.zeros(depth + 1)
-        _recurse(tree, x, phi, 0, 0, fe, zf, of, pw, 1.0, 1.0, n_features)
-        total += w * phi[:n_features]
-    return total
-
-
-def _tree_depth(tree: dict) -> int:
-    depth, stack = 0, [(0, 0)]
-    while stack:
-        n, d = stack.pop()
-        depth = max(depth, d)
-        if tree["left"][n] >= 0:
-            stack += [(tree["left"][n], d + 1), (tree["right"][n], d + 1)]
-    return depth
+    for number, rows in nodes.toPandas().groupby("tree"):
+        rows = rows.set_index("node").reindex(range(int(rows["node"].max()) + 1))
+        tree = {k: rows[k].fillna(-1).to_numpy(dtype=int) for k in ("left", "right", "feature")}
+        tree |= {k: rows[k].fillna(0.0).to_numpy(dtype=float) for k in ("threshold", "cover", "value")}
+        trees.append(tree | {"tree": int(number)})
+    return trees
+
+
+@dataclass(frozen=True)
+class LeafPath:
+    """What leads to one leaf, one entry per feature tested on the way.
+
+    A row meets a feature's tests when its value lies in (``above``, ``upto``].
+    ``share`` is the part of the training rows that took the same turns at the
+    nodes testing that feature.
+    """
+
+    features: np.ndarray
+    above: np.ndarray
+    upto: np.ndarray
+    share: np.ndarray
+    value: float
+
+
+def leaf_paths(tree: dict, weight: float = 1.0) -> list[LeafPath]:
+    """Every leaf of a tree with its path; leaf values are scaled by ``weight``."""
+    found, open_nodes = [], [(0, {})]
+    while open_nodes:
+        node, tests = open_nodes.pop()
+        if tree["left"][node] < 0:
+            above, upto, share = np.array(list(tests.values()), dtype=float).reshape(-1, 3).T
+            found.append(LeafPath(np.array(list(tests), dtype=int), above, upto, share,
+                                  weight * float(tree["value"][node])))
+            continue
+        feature, cut = int(tree["feature"][node]), float(tree["threshold"][node])
+        above, upto, share = tests.get(feature, (-np.inf, np.inf, 1.0))
+        for child, bounds in ((tree["left"][node], (above, min(upto, cut))),
+                              (tree["right"][node], (max(above, cut), upto))):
+            part = tree["cover"][child] / tree["cover"][node]
+            if part > 0:
+                open_nodes.append((int(child), tests | {feature: (*bounds, share * part)}))
+    return found
+
+
+def shapley_values(paths: list[LeafPath], x: np.ndarray) -> np.ndarray:
+    """Contributions (rows x features) of the summed leaves for a block of rows.
+
+    With each feature known with probability t, a leaf is reached with the
+    product of (1 - t) * share + t * met over its features. A feature's Shapley
+    value is the integral over t from 0 to 1 of that product's slope in the
+    feature. The integrand is a polynomial in t, so a Gauss-Legendre rule with
+    half as many points as the path has features gives it exactly.
+    """
+    phi = np.zeros(x.shape)
+    for path in paths:
+        if not len(path.features):
+            continue
+        points, weights = np.polynomial.legendre.leggauss(len(path.features) // 2 + 1)
+        t, weights = (points + 1) / 2, weights / 2
+        seen = x[:, path.features]
+        met = (~(seen <= path.above) & ((seen <= path.upto) | np.isposinf(path.upto))).astype(float)
+        slope = met - path.share
+        reached = path.share[:, None] + slope[:, :, None] * t
+        others = reached.prod(axis=1, keepdims=True) / reached
+        phi[:, path.features] += path.value * slope * (others @ weights)
+    return phi
+
+
+def expected_value(paths: list[LeafPath]) -> float:
+    """Mean of the summed leaves over the training rows."""
+    return float(sum(p.value * p.share.prod() for p in paths))
 
 
 def tree_shap(spark: SparkSession, model: PipelineModel, df: DataFrame, features: list[str],
@@ -167,33 +138,18 @@ def tree_shap(spark: SparkSession, model: PipelineModel, df: DataFrame, features
     the base value add up to the model's margin for that row.
     """
     nodes, weights = node_table(spark, model)
-    trees = collect_trees(nodes)
-    base = float(sum(w * expected_value(t) for t, w in zip(trees, weights)))
-    shared = spark.sparkContext.broadcast((trees, weights))
-    prepared = PipelineModel(stages=model.stages[:-1]).transform(df)
-    rows = prepared.select(*keys, F.col("features"))
-    from pyspark.ml.functions import vector_to_array
-    rows = rows.select(*keys, vector_to_array("features").alias("x"))
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in keys)
-    schema = f"{key_schema}, feature string, value double, phi double"
-    names = list(features)
-
-    def contributions(batches):
-        ts, ws = shared.value
-        for pdf in batches:
-            out = {k: [] for k in keys}
-            out.update(feature=[], value=[], phi=[])
-            for rec in pdf.itertuples(index=False):
-                x = np.asarray(rec.x, dtype=float)
-                phi = shap_row(ts, ws, x, len(names))
-                for i, name in enumerate(names):
-                    for k in keys:
-                        out[k].append(getattr(rec, k))
-                    out["feature"].append(name)
-                    out["value"].append(float(x[i]))
-                    out["phi"].append(float(phi[i]))
-            yield pd.DataFrame(out)
-    return rows.mapInPandas(contributions, schema), base
+    paths = [p for tree, w in zip(collect_trees(nodes), weights, strict=True) for p in leaf_paths(tree, w)]
+    shared = spark.sparkContext.broadcast(paths)
+
+    @F.pandas_udf("array<double>")
+    def contributions(x: pd.Series) -> pd.Series:
+        return pd.Series([*shapley_values(shared.value, np.stack(x.to_numpy()).astype(float))]) if len(x) else x
+
+    rows = PipelineModel(stages=model.stages[:-1]).transform(df).select(*keys, vector_to_array("features").alias("x"))
+    names = F.array(*[F.lit(f) for f in features])
+    return (rows.withColumn("phi", contributions("x"))
+            .select(*keys, F.inline(F.arrays_zip(names.alias("feature"), F.col("x").alias("value"), F.col("phi")))),
+            expected_value(paths))
 
 
 def shap_summary(contrib: DataFrame) -> DataFrame:

@@ -14,11 +14,9 @@ from emberline.operators.iterative import impute_iterative
 
 
 def _tree(left, right, feature, threshold, cover, value):
-    t = {"tree": 0, "left": np.array(left), "right": np.array(right), "feature": np.array(feature),
-         "threshold": np.array(threshold, dtype=float), "cover": np.array(cover, dtype=float),
-         "value": np.array(value, dtype=float)}
-    t["depth"] = trees._tree_depth(t)
-    return t
+    return {"tree": 0, "left": np.array(left), "right": np.array(right), "feature": np.array(feature),
+            "threshold": np.array(threshold, dtype=float), "cover": np.array(cover, dtype=float),
+            "value": np.array(value, dtype=float)}
 
 
 def _conditional(tree, x, known, node=0):
@@ -49,11 +47,11 @@ def test_tree_shap_matches_brute_force_shapley():
                  feature=[0, 1, 0, -1, -1, 1, -1, -1, -1], threshold=[0.5, 0.2, 0.8, 0, 0, 0.6, 0, 0, 0],
                  cover=[100, 40, 60, 10, 30, 35, 25, 20, 15], value=[0, 0, 0, 1.0, -2.0, 0, 3.0, 0.5, -1.5])
     rnd = random.Random(7)
-    for _ in range(20):
-        x = np.array([rnd.random(), rnd.random(), rnd.random()])
-        got = trees.shap_row([tree], [1.0], x, 3)
+    paths = trees.leaf_paths(tree)
+    rows = np.array([[rnd.random(), rnd.random(), rnd.random()] for _ in range(20)])
+    for x, got in zip(rows, trees.shapley_values(paths, rows), strict=True):
         assert got == pytest.approx(_brute_shapley(tree, x, 3), abs=1e-12)
-        assert got.sum() + trees.expected_value(tree) == pytest.approx(_conditional(tree, x, {0, 1, 2}))
+        assert got.sum() + trees.expected_value(paths) == pytest.approx(_conditional(tree, x, {0, 1, 2}))
         assert got[2] == 0.0
 
 
