@@ -6,46 +6,29 @@ per (pair, row) with both values known. Ranks come from counts, not from a
 window over a whole pair: each distinct value is counted per pair (a partial
 aggregate, so a value repeated in a third of the rows costs one row), running
 counts along the value order are summed block by block
-(``ordered.running_sums``), and a value's average rank is its running count
-minus (tie count - 1) / 2. Ranks are joined back on (pair,
-value); Pearson correlation of the ranks is a grouped aggregate per pair.
-
-While the largest pair holds at most ``max_window_rows`` rows, a window per
-pair ranks them instead (``rank()`` plus half the tie count): fewer stages on
-small tables, and no task ever holds more than that many rows.
+(``quantiles.running_counts``), and a value's average rank is its running count
+minus (tie count - 1) / 2. Pearson correlation of the ranks needs each pair of
+values only once, with its count.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.operators.ordered import running_sums
-
-
-def _window_rank(value: str, part: list[str]):
-    w = Window.partitionBy(*part).orderBy(F.col(value))
-    ties = Window.partitionBy(*part, value)
-    return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
+from emberline.operators.quantiles import block_bounds, running_counts, unpivot
+from emberline.session import cut_lineage
 
 
-# Blocks of the value order for the running counts: ranges of atan(value).
-_BLOCKS = 4096
-
-
-def _value_ranks(long: DataFrame, key: list[str], value: str, out: str) -> DataFrame:
-    """(key..., value, out): the average rank of each distinct value in its group."""
-    counts = long.groupBy(*key, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
-    v = F.col("__v")
-    block = F.when(F.isnan(v), F.lit(_BLOCKS)).otherwise(
-        F.floor(F.atan(v) * F.lit(_BLOCKS / math.pi))).cast("long")
-    cum = running_sums(counts, [v], {"c": F.col("__c")}, block, partition_by=key)
-    return cum.select(*key, v.alias(value), (F.col("__cum_c") - (F.col("__c") - 1) / 2.0).alias(out))
+def _value_ranks(counts: DataFrame, column: str, value: str, bounds: DataFrame, out: str) -> DataFrame:
+    """(column_a, column_b, value, out): the average rank of each distinct value in its pair."""
+    key = ["column_a", "column_b"]
+    own = counts.groupBy(*key, value).agg(F.sum("c").alias("c"))
+    ranked = running_counts(own, key, bounds.withColumnRenamed("column_name", column), value, [column])
+    return ranked.select(*key, value, (F.col("upto") - (F.col("c") - 1) / 2.0).alias(out))
 
 
-def spearman(df: DataFrame, pairs: list[tuple[str, str]], max_window_rows: int = 5_000_000) -> DataFrame:
+def spearman(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """(column_a, column_b, n, rho) for each pair, on pairwise-complete rows.
 
     rho is null when fewer than two rows remain or either side is constant.
@@ -58,17 +41,16 @@ def spearman(df: DataFrame, pairs: list[tuple[str, str]], max_window_rows: int =
     ]
     long = df.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
     key = ["column_a", "column_b"]
-    largest = long.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_rows:
-        ranked = (long.repartition(*key)
-                  .withColumn("ra", _window_rank("va", key))
-                  .withColumn("rb", _window_rank("vb", key)))
-    else:
-        ranked = (long.join(_value_ranks(long, key, "va", "ra"), [*key, "va"])
-                  .join(_value_ranks(long, key, "vb", "rb"), [*key, "vb"]))
-    agg = ranked.groupBy(*key).agg(F.count(F.lit(1)).alias("n"),
-                                   F.covar_pop("ra", "rb").alias("cov"),
-                                   F.var_pop("ra").alias("var_a"), F.var_pop("rb").alias("var_b"))
+    counts = cut_lineage(long.groupBy(*key, "va", "vb").agg(F.count(F.lit(1)).alias("c")))
+    bounds = block_bounds(unpivot(df, sorted({c for pair in pairs for c in pair})), ["column_name"])
+    ranked = (counts.join(_value_ranks(counts, "column_a", "va", bounds, "ra"), [*key, "va"])
+              .join(_value_ranks(counts, "column_b", "vb", bounds, "rb"), [*key, "vb"]))
+    # Average ranks have the mean (n + 1) / 2, whatever the ties.
+    sizes = counts.groupBy(*key).agg(F.sum("c").alias("n"))
+    c, da, db = F.col("c"), F.col("ra") - (F.col("n") + 1) / 2, F.col("rb") - (F.col("n") + 1) / 2
+    agg = ranked.join(F.broadcast(sizes), key).groupBy(*key).agg(
+        F.first("n").alias("n"), F.sum(c * da * db).alias("cov"),
+        F.sum(c * da * da).alias("var_a"), F.sum(c * db * db).alias("var_b"))
     rho = F.when((F.col("n") >= 2) & (F.col("var_a") > 0) & (F.col("var_b") > 0),
                  F.col("cov") / F.sqrt(F.col("var_a") * F.col("var_b")))
     found = agg.select(*key, "n", rho.alias("rho"))

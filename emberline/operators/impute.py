@@ -105,23 +105,26 @@ def family_members(cols: list[str], families: dict[str, list[str]] = SENSOR_FAMI
 
 
 def fill_from_related(df: DataFrame, cols: list[str] = MEASURES,
-                      families: dict[str, list[str]] = SENSOR_FAMILIES) -> DataFrame:
+                      families: dict[str, list[str]] = SENSOR_FAMILIES,
+                      relatives: list[str] | None = None) -> DataFrame:
     """Gaps take m_c times the mean of x_r/m_r over the row's known relatives.
 
     m are column means over the whole table, fixed beforehand by one
     aggregate whose per-column results become literals. Relatives are the other members
     of the column's sensor family with a non-zero mean; only original values
-    are used, so the order of filling does not matter.
+    are used, so the order of filling does not matter. ``relatives`` names the
+    columns to look for relatives in (default ``cols``).
     """
-    groups = family_members(cols, families)
-    used = sorted({c for m in groups.values() for c in m}, key=cols.index)
+    relatives = relatives or cols
+    groups = family_members(relatives, families)
+    used = sorted({c for m in groups.values() for c in m}, key=relatives.index)
     if not used:
         return df
     row = df.agg(*[F.avg(c).alias(c) for c in used]).first()
     mean = {c: F.lit(row[c]).cast("double") for c in used}
     fills = {}
     for members in groups.values():
-        for c in members:
+        for c in [m for m in members if m in cols]:
             ratios = [F.col(r) / mean[r] for r in members
                       if r != c and row[r] is not None and row[r] != 0]
             known = sum((F.when(x.isNotNull(), 1).otherwise(0) for x in ratios), F.lit(0))
@@ -131,27 +134,31 @@ def fill_from_related(df: DataFrame, cols: list[str] = MEASURES,
     return _finish(df, fills, df.columns)
 
 
-def fill_median(df: DataFrame, cols: list[str] = MEASURES, fit_on: DataFrame | None = None,
-                exact: bool | None = None) -> DataFrame:
-    """Gaps take the column median (of ``fit_on`` when given, else of ``df``);
-    exact up to ten million values per column, sketched beyond."""
+def fill_median(df: DataFrame, cols: list[str] = MEASURES, fit_on: DataFrame | None = None) -> DataFrame:
+    """Gaps take the exact column median (of ``fit_on`` when given, else of ``df``)."""
     source = fit_on if fit_on is not None else df
-    med = {r["column_name"]: r["median"] for r in median_per_column(source, cols, exact).collect()}
+    med = {r["column_name"]: r["median"] for r in median_per_column(source, cols).collect()}
     fills = {c: F.coalesce(F.col(c).cast("double"), F.lit(med.get(c)).cast("double")) for c in cols}
     return _finish(df, fills, df.columns)
 
 
-# The gap-filling cascade, in order.
-CASCADE: list[tuple[str, Callable[[DataFrame, list[str]], DataFrame]]] = [
-    ("interpolate_linear", lambda df, cols: interpolate_linear(df, cols)),
-    ("fill_same_date", lambda df, cols: fill_same_date(df, cols)),
-    ("fill_from_related", lambda df, cols: fill_from_related(df, cols)),
-    ("forward_fill", lambda df, cols: forward_fill(df, cols)),
-    ("backward_fill", lambda df, cols: backward_fill(df, cols)),
-    ("fill_median", lambda df, cols: fill_median(df, cols)),
+# The gap-filling cascade, in order. Each step takes the table, the columns to fill and all measures.
+CASCADE: list[tuple[str, Callable[[DataFrame, list[str], list[str]], DataFrame]]] = [
+    ("interpolate_linear", lambda df, gaps, cols: interpolate_linear(df, gaps)),
+    ("fill_same_date", lambda df, gaps, cols: fill_same_date(df, gaps)),
+    ("fill_from_related", lambda df, gaps, cols: fill_from_related(df, gaps, relatives=cols)),
+    ("forward_fill", lambda df, gaps, cols: forward_fill(df, gaps)),
+    ("backward_fill", lambda df, gaps, cols: backward_fill(df, gaps)),
+    ("fill_median", lambda df, gaps, cols: fill_median(df, gaps)),
 ]
 
 
+def fillable(df: DataFrame, cols: list[str]) -> list[str]:
+    """The columns that have both gaps and values."""
+    row = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(c).alias(c) for c in cols]).first()
+    return [c for c in cols if 0 < row[c] < row["__rows"]]
+
+
 def null_cells(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row: the number of null cells over ``cols``."""
     return df.agg(sum((F.count_if(F.col(c).isNull()) for c in cols), F.lit(0)).alias("nulls"))
@@ -164,13 +171,18 @@ def impute_cascade(df: DataFrame, cols: list[str] = MEASURES,
 
     ``materialize(df, step, name)`` may write and reread (or checkpoint) each
     stage so that later steps and the audit do not recompute earlier ones.
-    Every step runs over all of ``cols``, also those without gaps.
+    A step fills only columns that have both gaps and values; once there are
+    none, the remaining stages are the same table.
     """
+    df = df.withColumns({c: F.col(c).cast("double") for c in cols})
     stages = [df if materialize is None else materialize(df, 0, "input")]
     cur = stages[0]
+    gaps = fillable(cur, cols)
     for i, (name, step) in enumerate(steps, start=1):
-        out = step(cur, cols)
-        cur = out if materialize is None else materialize(out, i, name)
+        if gaps:
+            out = step(cur, gaps, cols)
+            cur = out if materialize is None else materialize(out, i, name)
+            gaps = fillable(cur, gaps)
         stages.append(cur)
     return cur, stages
 

@@ -14,38 +14,52 @@ from pyspark.sql import functions as F
 
 from emberline.functions.calendar import season_of_date
 from emberline.functions.moments import corrected_kurtosis, corrected_skewness
-from emberline.operators.quantiles import percentile_exprs, unpivot
+from emberline.operators.quantiles import approximate_percentiles, percentiles, unpivot, value_counts
 
 SUMMARY_PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 SUMMARY_COLUMNS = ["p01", "p05", "p25", "p50", "p75", "p95", "p99"]
 
 
+def _exact_summary(long: DataFrame) -> DataFrame:
+    """Moments, percentiles and counts per column, all from the counts of its distinct values."""
+    group, v, c = ["column_name"], F.col("value"), F.col("c")
+    counts = value_counts(long, group)
+    known = F.when(v.isNotNull(), c)
+    sums = counts.groupBy(*group).agg(
+        F.coalesce(F.sum(known), F.lit(0)).alias("count"), F.sum("c").alias("rows"),
+        (F.sum(v * c) / F.sum(known)).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.count(v).alias("unique_values"), F.coalesce(F.sum(F.when(v == 0, c)), F.lit(0)).alias("zeros"))
+    off = v - F.col("mean")
+    spread = counts.join(F.broadcast(sums.select(*group, "mean")), group).groupBy(*group).agg(
+        *[F.sum(c * F.pow(off, F.lit(k))).alias(f"s{k}") for k in (2, 3, 4)])
+    n, s2 = F.col("count"), F.when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(F.col("s2"))
+    return (sums.join(spread, group).join(percentiles(counts, group, SUMMARY_PERCENTILES), group, "left")
+            .withColumns({"std": F.when(n > 1, F.sqrt(s2 / F.nullif(n - 1, F.lit(0)))),
+                          "m2": s2 / F.nullif(n, F.lit(0)),
+                          "g1": F.when(s2 > 0, F.sqrt(n) * F.col("s3") / F.pow(s2, F.lit(1.5))),
+                          "g2": F.when(s2 > 0, n * F.col("s4") / (s2 * s2) - 3)}))
+
+
+def _sketched_summary(long: DataFrame, accuracy: int, rsd: float) -> DataFrame:
+    v = F.col("value")
+    return long.groupBy("column_name").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
+        approximate_percentiles("value", SUMMARY_PERCENTILES, accuracy).alias("pcts"),
+        F.skewness(v).alias("g1"), F.kurtosis(v).alias("g2"), F.var_pop(v).alias("m2"),
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(v, rsd).alias("unique_values"),
+        F.count_if(v == 0).alias("zeros"))
+
+
 def numeric_summary(df: DataFrame, cols: list[str], exact: bool = True,
                     accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
     """Moments, percentiles, missing share, distinct count and zero share per column.
 
-    ``exact=False`` swaps the percentile and distinct-count aggregates for
-    bounded sketches (``percentile_approx``, HyperLogLog++); all moments stay
-    exact.
+    ``exact=False`` takes percentiles and distinct counts from bounded sketches
+    (``percentile_approx``, HyperLogLog++); all moments stay exact.
     """
     long = unpivot(df, cols)
-    v = F.col("value")
-    n = F.count(v)
-    distinct = F.count_distinct(v) if exact else F.approx_count_distinct(v, rsd)
-    agg = long.groupBy("column_name").agg(
-        n.alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        percentile_exprs("value", SUMMARY_PERCENTILES, exact, accuracy).alias("pcts"),
-        F.skewness(v).alias("g1"),
-        F.kurtosis(v).alias("g2"),
-        F.var_pop(v).alias("m2"),
-        F.count(F.lit(1)).alias("rows"),
-        distinct.alias("unique_values"),
-        F.count_if(v == 0).alias("zeros"),
-    )
+    agg = _exact_summary(long) if exact else _sketched_summary(long, accuracy, rsd)
     pos = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
     return agg.select(
         "column_name", "count", "mean", "std", "min",
@@ -123,38 +137,31 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of ``col`` per group ``by``.
 
     Whiskers are the most extreme values within 1.5 IQR of the quartiles.
-    Quartiles come from a grouped aggregate that is joined back on the group
-    key, and the whiskers from a second grouped aggregate.
+    Everything comes from the counts of distinct values per group.
     """
-    v = F.col(col).cast("double")
-    q = (df.where(v.isNotNull()).groupBy(by)
-         .agg(F.count(F.lit(1)).alias("n"),
-              percentile_exprs(col, [0.25, 0.5, 0.75]).alias("q")))
-    q = q.select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    j = df.where(v.isNotNull()).select(by, v.alias("__v")).join(q, by)
-    w = j.groupBy(by).agg(
-        F.min(F.when(F.col("__v") >= lo_fence, F.col("__v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("__v") <= hi_fence, F.col("__v"))).alias("upper_whisker"))
-    out = q.join(w, by)
-    outside = (df.where(v.isNotNull()).select(by, v.alias("__v")).join(w, by)
-               .groupBy(by).agg(F.count_if((F.col("__v") < F.col("lower_whisker")) |
-                                           (F.col("__v") > F.col("upper_whisker"))).alias("n_outliers")))
-    return (out.join(outside, by)
-            .select(by, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-                    "lower_whisker", "upper_whisker", F.col("n_outliers").cast("long").alias("n_outliers")))
+    values = df.select(by, F.col(col).cast("double").alias("value")).where("value is not null")
+    counts = value_counts(values, [by])
+    q = percentiles(counts, [by], [0.25, 0.5, 0.75]).select(
+        F.col(by).alias("__by"), *[F.col("pcts")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    v, c = F.col("value"), F.col("c")
+    inside = v.between(F.col("q1") - reach, F.col("q3") + reach)
+    return (counts.join(q, F.col(by).eqNullSafe(F.col("__by"))).groupBy(by)
+            .agg(F.sum(c).alias("n"), *[F.first(x).alias(x) for x in ("q1", "median", "q3")],
+                 F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"),
+                 F.coalesce(F.sum(F.when(~inside, c)), F.lit(0)).alias("n_outliers")))
 
 
 def yearly_stats(df: DataFrame, col: str, date: str = "date") -> DataFrame:
     """Mean, median, sum and count of ``col`` per calendar year."""
-    v = F.col(col).cast("double")
-    return (df.groupBy(F.year(date).alias("year"))
-            .agg(F.avg(v).alias("mean"), F.median(v).alias("median"),
-                 F.sum(v).alias("sum"), F.count(v).alias("count"))
-            .select(F.col("year").cast("int").alias("year"), "mean", "median", "sum", "count")
+    values = df.select(F.year(date).cast("int").alias("year"), F.col(col).cast("double").alias("value"))
+    counts = value_counts(values, ["year"])
+    median = percentiles(counts, ["year"], [0.5]).select(F.col("year").alias("__year"), F.col("pcts")[0].alias("median"))
+    v, c = F.col("value"), F.col("c")
+    sums = counts.groupBy("year").agg(F.sum(v * c).alias("sum"),
+                                      F.coalesce(F.sum(F.when(v.isNotNull(), c)), F.lit(0)).alias("count"))
+    return (sums.join(median, F.col("year").eqNullSafe(F.col("__year")), "left")
+            .select("year", (F.col("sum") / F.nullif("count", F.lit(0))).alias("mean"), "median", "sum", "count")
             .orderBy("year"))
 
 

@@ -1,8 +1,10 @@
-"""Per-group percentiles, exact or approximate, over a long (group, value) table.
+"""Exact order statistics of long (group, value) tables, at any size.
 
 Wide tables are first unpivoted to one row per (column, value), so each
-column is its own group and groups are spread over tasks instead of one
-global aggregate holding every column's values.
+column is its own group. Values are counted first, so a value that fills a
+third of the rows costs one row from then on. Each group's value order is cut
+into blocks of about equally many distinct values, and running counts are
+summed block by block: no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -10,6 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.ordered import running_sums
+from emberline.session import cut_lineage
+
+#: Blocks that a group's value order is cut into.
+BLOCKS = 256
+
 
 def unpivot(df: DataFrame, cols: list[str], name: str = "column_name",
             value: str = "value", keep: list[str] = ()) -> DataFrame:
@@ -18,39 +26,65 @@ def unpivot(df: DataFrame, cols: list[str], name: str = "column_name",
     return df.select(*keep, F.inline(F.array(*entries)))
 
 
-def percentile_exprs(value: str, probs: list[float], exact: bool = True,
-                     accuracy: int = 10000) -> Column:
-    """Array of percentiles of ``value``.
+def approximate_percentiles(value: str, probs: list[float], accuracy: int = 10000) -> Column:
+    """Array of percentiles of ``value`` from a bounded sketch per group,
+    with a rank error of at most n/accuracy."""
+    return F.percentile_approx(F.col(value), [float(p) for p in probs], accuracy)
+
+
+def value_counts(long: DataFrame, group: list[str], value: str = "value") -> DataFrame:
+    """(group..., value, c): rows per distinct value, stored once for several passes."""
+    return cut_lineage(long.groupBy(*group, value).agg(F.count(F.lit(1)).alias("c")))
+
+
+def block_bounds(values: DataFrame, group: list[str], value: str = "value") -> DataFrame:
+    """(group..., bounds): values that cut each group into ``BLOCKS`` parts of similar size.
 
-    Exact percentiles interpolate linearly between the order statistics at
-    position q*(n-1). Approximate ones guarantee a rank error of at most
-    n/accuracy and keep a bounded sketch per group.
+    They come from a sketch, so two runs may differ; collecting them (255
+    numbers a group) makes every later pass see the same ones.
     """
-    if exact:
-        return F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]))
-    return F.percentile_approx(F.col(value), [float(p) for p in probs], accuracy)
+    cuts = [i / BLOCKS for i in range(1, BLOCKS)]
+    bounds = (values.where(F.col(value).isNotNull()).groupBy(*group)
+              .agg(F.array_distinct(approximate_percentiles(value, cuts, 4 * BLOCKS)).alias("bounds")))
+    return values.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
 
 
-def median_per_column(df: DataFrame, cols: list[str], exact: bool | None = None,
-                      max_exact: int = 10_000_000, accuracy: int = 1_000_000) -> DataFrame:
-    """(column_name, median) of each column's non-null values.
+def running_counts(counts: DataFrame, group: list[str], bounds: DataFrame, value: str = "value",
+                   bounds_group: list[str] | None = None) -> DataFrame:
+    """Add ``upto``: how many of the group's rows have this value or a smaller one.
 
-    An exact median keeps every distinct value of its column in the task that
-    finishes the group. With ``exact=None`` a column is summarised exactly only
-    while it holds at most ``max_exact`` values; larger columns use a sketch
-    whose rank error is at most n/``accuracy``, so no task's memory grows with
-    the table.
+    ``bounds`` is matched on ``bounds_group`` (default ``group``).
     """
-    long = unpivot(df, cols).where(F.col("value").isNotNull())
-    if exact is not None:
-        return (long.groupBy("column_name")
-                .agg(percentile_exprs("value", [0.5], exact, accuracy)[0].alias("median")))
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first()
-    small = [c for c in cols if counts[c] <= max_exact]
-    large = [c for c in cols if counts[c] > max_exact]
-    parts = []
-    for chosen, is_exact in ((small, True), (large, False)):
-        if chosen:
-            part = long.where(F.col("column_name").isin(chosen)).groupBy("column_name")
-            parts.append(part.agg(percentile_exprs("value", [0.5], is_exact, accuracy)[0].alias("median")))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    block = F.size(F.filter("bounds", lambda b: b < F.col(value)))
+    placed = counts.join(F.broadcast(bounds), bounds_group or group).withColumn("__part", block).drop("bounds")
+    return (running_sums(placed, [F.col(value)], {"c": F.col("c")}, F.col("__part"), partition_by=group)
+            .drop("__part").withColumnRenamed("__cum_c", "upto"))
+
+
+def percentiles(counts: DataFrame, group: list[str], probs: list[float], value: str = "value") -> DataFrame:
+    """(group..., pcts): exact percentiles of each group's non-null values.
+
+    ``counts`` is the result of ``value_counts``. Percentile q interpolates
+    linearly between the order statistics around position q * (n - 1).
+    """
+    known = counts.where(F.col(value).isNotNull())
+    sizes = known.groupBy(*group).agg(F.sum("c").alias("__n"))
+    ranked = running_counts(known, group, block_bounds(known, group, value), value).join(sizes, group)
+    picks = []
+    for i, p in enumerate(probs):
+        place = F.lit(float(p)) * (F.col("__n") - 1)
+        for name, at in (("lo", F.floor(place)), ("hi", F.ceil(place))):
+            here = (F.col("upto") > at) & (F.col("upto") - F.col("c") <= at)
+            picks.append(F.max(F.when(here, F.col(value))).alias(f"__{name}{i}"))
+    found = ranked.groupBy(*group).agg(F.first("__n").alias("__n"), *picks)
+    out = []
+    for i, p in enumerate(probs):
+        place, lo, hi = F.lit(float(p)) * (F.col("__n") - 1), F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        out.append(F.when(lo == hi, lo).otherwise((F.ceil(place) - place) * lo + (place - F.floor(place)) * hi))
+    return found.select(*group, F.array(*out).alias("pcts"))
+
+
+def median_per_column(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, median) of each column's non-null values; columns without any are absent."""
+    counts = value_counts(unpivot(df, cols).where(F.col("value").isNotNull()), ["column_name"])
+    return percentiles(counts, ["column_name"], [0.5]).select("column_name", F.col("pcts")[0].alias("median"))

@@ -1,3 +1,6 @@
+import random
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,14 +9,14 @@ from emberline.plans import jobs, tables
 from emberline.schema import CELL_DAY_KEY, MEASURES
 
 
-def test_median_switches_to_a_sketch_only_for_large_columns(spark):
-    rows = [(float(i), float(i) if i < 4 else None) for i in range(1001)]
-    df = spark.createDataFrame(rows, "big double, small double")
-    got = {r["column_name"]: r["median"] for r in median_per_column(df, ["big", "small"], max_exact=10).collect()}
-    assert got["small"] == pytest.approx(1.5)          # exact: interpolates between 1 and 2
-    assert abs(got["big"] - 500.0) <= 1001 / 1000 + 1  # sketch: within its rank error
-    exact = {r["column_name"]: r["median"] for r in median_per_column(df, ["big", "small"]).collect()}
-    assert exact == {"big": 500.0, "small": 1.5}
+def test_medians_are_exact_in_a_narrow_range_and_with_a_hot_value(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.uniform(950, 1050), 7.0 if i % 3 else rnd.gauss(7, 40), float(i) if i < 4 else None, None)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "narrow double, hot double, few double, none double")
+    got = {r["column_name"]: r["median"] for r in median_per_column(df, df.columns).collect()}
+    assert got == pytest.approx({"narrow": statistics.median(r[0] for r in rows),
+                                 "hot": statistics.median(r[1] for r in rows), "few": 1.5})
 
 
 def test_model_table_is_complete_and_keyed(spark, sf001, tmp_path):

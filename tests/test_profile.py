@@ -90,11 +90,10 @@ def test_spearman_with_a_hot_value_matches_pandas(spark):
         rows.append((x, y, z))
     df = spark.createDataFrame(rows, "x double, y double, z double")
     pdf = pd.DataFrame(rows, columns=["x", "y", "z"])
-    for limit in (0, 10_000):  # ranks from counts, and from one window per pair
-        got = {(r["column_a"], r["column_b"]): (r["n"], r["rho"])
-               for r in spearman(df, [("x", "y"), ("x", "z"), ("y", "z")], max_window_rows=limit).collect()}
-        assert len(got) == 3
-        for (a, b), (n, rho) in got.items():
-            both = pdf[[a, b]].dropna()
-            assert n == len(both)
-            assert rho == pytest.approx(both[a].rank().corr(both[b].rank()), abs=1e-12)
+    got = {(r["column_a"], r["column_b"]): (r["n"], r["rho"])
+           for r in spearman(df, [("x", "y"), ("x", "z"), ("y", "z")]).collect()}
+    assert len(got) == 3
+    for (a, b), (n, rho) in got.items():
+        both = pdf[[a, b]].dropna()
+        assert n == len(both)
+        assert rho == pytest.approx(both[a].rank().corr(both[b].rank()), abs=1e-12)
