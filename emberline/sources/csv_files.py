@@ -3,14 +3,18 @@
 A single multi-file ``spark.read.csv`` takes the first file's header for all
 files and so aligns columns by position. Here files are grouped by their own
 header line: the driver reads only the first line of each file (one short
-read per file, like schema inference), each group is one splittable CSV scan,
-and the groups are unioned by column name, with columns a group lacks left
-null. Missing-value tokens become null, and columns whose every present
-value is a plain decimal become doubles.
+read per file, like schema inference), each group is one splittable scan of
+lines, and the groups are unioned by column name, with columns a group lacks
+left null. Lines whose fields do not match their header are kept apart.
+Missing-value tokens become null, and columns whose every present value is a
+plain decimal become doubles.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,34 +51,89 @@ def missing_to_null(col: str) -> F.Column:
     return F.when(~F.lower(t).isin(NA_TOKENS), t)
 
 
-def read_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """CSV files sharing one header, all columns as text with tokens made null."""
-    df = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
-          .option("multiLine", False).csv(paths))
-    return df.select(*[missing_to_null(c).alias(c) for c in df.columns])
+def _header_fields(header: str) -> list[tuple[str, int]]:
+    """Each header text with how often it stood further left in the same header."""
+    seen: Counter[str] = Counter()
+    fields = []
+    for text in next(csv.reader([header.lstrip("\ufeff")]), []):
+        text = text.strip() or "unnamed"
+        fields.append((text, seen[text]))
+        seen[text] += 1
+    return fields
 
 
-def read_csv_folder(spark: SparkSession, pattern: str, with_file: bool = True) -> DataFrame:
-    """All CSV files matching ``pattern`` as one table aligned by header name.
+def column_names(headers: list[str]) -> dict[tuple[str, int], str]:
+    """One output name per header text, the same in every file.
 
-    Raises ``FileNotFoundError`` when no file matches. With ``with_file`` a
-    ``file_path`` column holds each row's source file.
+    Spark does not tell names apart by case. Of texts that differ only in case,
+    the first in sorted order keeps its name; the others get a number.
     """
+    names: dict[tuple[str, int], str] = {}
+    fields = sorted({f for h in headers for f in _header_fields(h)}, key=lambda f: (f[1], f[0]))
+    reserved = {text.lower() for text, _ in fields}
+    taken: set[str] = set()
+    for text, repeat in fields:
+        name, k = text, 2
+        while name.lower() in taken or (name != text and name.lower() in reserved):
+            name, k = f"{text}_{k}", k + 1
+        taken.add(name.lower())
+        names[text, repeat] = name
+    return names
+
+
+def _parsed(spark: SparkSession, pattern: str) -> list[tuple[DataFrame, list[str]]]:
+    """Per distinct header: its files' lines (file_path, line, f0, f1, ..., malformed) and their column names."""
     heads = _first_lines(spark, pattern)
     if not heads:
         raise FileNotFoundError(f"no CSV files match {pattern}")
     groups: dict[str, list[str]] = {}
     for path, header in sorted(heads.items()):
         groups.setdefault(header, []).append(path)
+    names = column_names(list(groups))
+    out = []
+    for header, paths in groups.items():
+        columns = [names[f] for f in _header_fields(header)]
+        if not columns:
+            continue
+        schema = ", ".join([f"f{i} string" for i in range(len(columns))] + ["malformed string"])
+        lines = (spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_path"),
+                                               F.col("value").alias("line"))
+                 .where((F.trim("line") != "") & (F.col("line") != header)))
+        fields = F.from_csv("line", schema, {"columnNameOfCorruptRecord": "malformed", "escape": '"'})
+        out.append((lines.select("file_path", "line", F.inline(F.array(fields))), columns))
+    return out
+
+
+def read_csv_folder(spark: SparkSession, pattern: str, with_file: bool = True) -> DataFrame:
+    """All CSV files matching ``pattern`` as one table of texts aligned by header name.
+
+    Raises ``FileNotFoundError`` when no file matches. With ``with_file`` a
+    ``file_path`` column holds each row's source file. Lines with more or fewer
+    fields than their header are left to ``malformed_csv_lines``; lines that
+    repeat the header are no data. Files without a header line are skipped.
+    """
     out = None
-    for paths in groups.values():
-        part = read_csv(spark, paths)
-        if with_file:
-            part = part.withColumn("file_path", F.col("_metadata.file_path"))
+    for lines, columns in _parsed(spark, pattern):
+        part = lines.where("malformed is null").select(
+            *[missing_to_null(f"f{i}").alias(c) for i, c in enumerate(columns)], *["file_path"] * with_file)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out if out is not None else spark.createDataFrame([], "file_path string" if with_file else "")
+
+
+def malformed_csv_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """(file_path, line, reason) of the lines that ``read_csv_folder`` leaves out."""
+    out = spark.createDataFrame([], "file_path string, line string, reason string")
+    for lines, columns in _parsed(spark, pattern):
+        out = out.unionByName(lines.where("malformed is not null").select(
+            "file_path", "line", F.lit(f"not {len(columns)} fields as in the header").alias("reason")))
     return out
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One CSV file, or several matching a pattern, without the ``file_path`` column."""
+    return read_csv_folder(spark, path, with_file=False)
+
+
 def coerce_numeric(df: DataFrame, exclude: list[str] = ()) -> DataFrame:
     """Text columns whose every present value is a plain decimal become doubles.
 
@@ -85,7 +144,7 @@ def coerce_numeric(df: DataFrame, exclude: list[str] = ()) -> DataFrame:
                  if f.dataType.simpleString() == "string" and f.name not in exclude]
     if not text_cols:
         return df
-    bad = df.agg(*[F.count_if(F.col(c).isNotNull() & ~strip_ws(F.col(c)).rlike(DECIMAL_PATTERN)).alias(c)
+    bad = df.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & ~strip_ws(F.col(f"`{c}`")).rlike(DECIMAL_PATTERN)).alias(c)
                    for c in text_cols]).first()
     numeric = [c for c in text_cols if bad[c] == 0]
     return df.withColumns({c: parse_decimal(c) for c in numeric}) if numeric else df

@@ -14,10 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline.operators import merge
 from emberline.sources import batches
+from emberline.streaming.arriving import merge_arriving
 
 
-def merge_fire_reports(spark: SparkSession, table: str, reports: DataFrame, batch_id: int) -> None:
-    batches.write_batch(merge.reduce_fire_reports(reports), table, batch_id)
+def merge_fire_reports(spark: SparkSession, table: str, reports: DataFrame, batch_id: int,
+                       writer: str = "direct") -> None:
+    batches.write_batch(merge.reduce_fire_reports(reports), table, batch_id, writer)
 
 
 def current_fires(spark: SparkSession, table: str) -> DataFrame:
@@ -25,8 +27,9 @@ def current_fires(spark: SparkSession, table: str) -> DataFrame:
     return merge.combine_fire_reports(batches.read_batches(spark, table, merge.CURRENT_FIRES_SCHEMA))
 
 
-def merge_readings(spark: SparkSession, table: str, readings: DataFrame, batch_id: int) -> None:
-    batches.write_batch(merge.reduce_readings(readings), table, batch_id)
+def merge_readings(spark: SparkSession, table: str, readings: DataFrame, batch_id: int,
+                   writer: str = "direct") -> None:
+    batches.write_batch(merge.reduce_readings(readings), table, batch_id, writer)
 
 
 def latest_readings(spark: SparkSession, table: str) -> DataFrame:
@@ -36,38 +39,21 @@ def latest_readings(spark: SparkSession, table: str) -> DataFrame:
 
 def compact_fires(spark: SparkSession, table: str) -> None:
     """Fold every finished batch into one base folder; the merged view is unchanged."""
-    last = batches.last_batch_id(spark, table)
-    if last >= 0:
-        batches.write_base(current_fires(spark, table), table, last)
+    batches.compact(spark, table, merge.CURRENT_FIRES_SCHEMA, merge.combine_fire_reports)
 
 
 def compact_readings(spark: SparkSession, table: str) -> None:
     """Fold every finished batch into one base folder; the merged view is unchanged."""
-    last = batches.last_batch_id(spark, table)
-    if last >= 0:
-        batches.write_base(latest_readings(spark, table), table, last)
-
-
-def _stream(spark: SparkSession, source: str, schema, checkpoint: str, sink, max_files: int | None,
-            available_now: bool) -> StreamingQuery:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    src = reader.parquet(source)
-    w = src.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    batches.compact(spark, table, merge.LATEST_READINGS_SCHEMA, merge.combine_readings)
 
 
 def stream_fire_reports(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge fire-report files arriving in ``source`` into ``table``."""
-    return _stream(spark, source, schema, checkpoint,
-                   lambda df, bid: merge_fire_reports(spark, table, df, bid), max_files, available_now)
+    return merge_arriving(spark, source, schema, table, checkpoint, merge_fire_reports, max_files, available_now)
 
 
 def stream_readings(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
                     max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge reading files arriving in ``source`` into ``table``."""
-    return _stream(spark, source, schema, checkpoint,
-                   lambda df, bid: merge_readings(spark, table, df, bid), max_files, available_now)
+    return merge_arriving(spark, source, schema, table, checkpoint, merge_readings, max_files, available_now)

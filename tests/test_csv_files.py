@@ -1,6 +1,6 @@
 import pytest
 
-from emberline.sources.csv_files import coerce_numeric, read_csv_folder
+from emberline.sources.csv_files import coerce_numeric, malformed_csv_lines, read_csv_folder
 
 
 def _write(path, lines, end="\n"):
@@ -40,3 +40,15 @@ def test_folder_aligned_by_header_name(spark, tmp_path):
 def test_folder_without_files_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv_folder(spark, str(tmp_path / "*.csv"))
+
+
+def test_case_twins_and_malformed_lines(spark, tmp_path):
+    # Made-up export files: two headers that differ only in case, and lines with too few and too many fields.
+    _write(tmp_path / "a.csv", ["id,DEW_POINT,dew_point", "1,10,11", "2,20", "3,30,31,32", '4,"4,0",41'])
+    _write(tmp_path / "b.csv", ["dew_point,id", "51,5"])
+    got = {r["id"]: r for r in read_csv_folder(spark, str(tmp_path / "*.csv")).collect()}
+    assert {k: (r["DEW_POINT"], r["dew_point_2"]) for k, r in got.items()} == {
+        "1": ("10", "11"), "4": ("4,0", "41"), "5": (None, "51")}
+    bad = malformed_csv_lines(spark, str(tmp_path / "*.csv")).collect()
+    assert sorted(r["line"] for r in bad) == ["2,20", "3,30,31,32"]
+    assert all(r["file_path"].endswith("/a.csv") and "3 fields" in r["reason"] for r in bad)

@@ -2,10 +2,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from emberline.operators import gridding_sql, merge_sql
 from emberline.plans import merges, tables
+from emberline.sources import batches
 from emberline.sources.tables import fire_reports, station_readings
 from emberline.streaming import cell_days, keyed_tables
 from tests.oracle import assert_matches
@@ -51,3 +53,39 @@ def test_stream_survives_restart(spark, sf001):
     cell_days.stream_cell_day_weather(spark, landing, schema, table, ckpt, max_files=1).awaitTermination()
     got = cell_days.current_cell_days(spark, table)
     assert_matches(got, sf001, gridding_sql.CELL_DAY_WEATHER_SQL, rel=1e-9)
+
+
+def test_fresh_checkpoint_on_an_old_table_is_refused(spark, data_root):
+    reports = fire_reports(spark, f"{data_root}/odd")
+    landing, table, ckpt = _fresh("landing"), _fresh("table"), _fresh("ckpt")
+
+    def run(checkpoint):
+        keyed_tables.stream_fire_reports(spark, landing, reports.schema, table, checkpoint).awaitTermination()
+
+    half = F.pmod(F.xxhash64("fire_id", "reported_at"), F.lit(2))
+    reports.where(half == 0).write.mode("append").parquet(landing)
+    run(ckpt)
+    keyed_tables.compact_fires(spark, table)
+    keyed_tables.compact_fires(spark, table)  # nothing new to fold
+    with pytest.raises(StreamingQueryException, match="resume that query"):
+        run(_fresh("other"))
+    reports.where((half != 0) | half.isNull()).write.mode("append").parquet(landing)
+    run(ckpt)
+    whole = _fresh("whole")
+    keyed_tables.merge_fire_reports(spark, whole, reports, 0)
+    assert sorted(keyed_tables.current_fires(spark, table).collect()) == sorted(
+        keyed_tables.current_fires(spark, whole).collect())
+
+
+def test_batch_finished_during_compaction_is_counted_once(spark, sf001):
+    readings = station_readings(spark, sf001)
+    table = _fresh("table")
+    cell_days.merge_readings_batch(spark, table, readings, 0)
+
+    def merge_while_another_arrives(partials):
+        cell_days.merge_readings_batch(spark, table, readings, 1)
+        return cell_days.add_partials(partials)
+
+    batches.compact(spark, table, cell_days.PARTIAL_SCHEMA, merge_while_another_arrives)
+    total = cell_days.current_cell_days(spark, table).agg(F.sum("n_readings")).first()[0]
+    assert total == 2 * readings.where("longitude is not null and latitude is not null").count()
