@@ -134,13 +134,17 @@ def _margins(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def train_kernel_svm(spark: SparkSession, folder: str, kernel: str = "rbf") -> DataFrame:
-    """Kernel classifier (Nystroem map and linear SVM), Platt-calibrated; metrics per split."""
+    """Kernel classifier (Nystroem map and linear SVM); metrics per split.
+
+    Margins become probabilities by a one-feature logistic fit on the
+    validation rows: on training rows the model is too sure of itself.
+    """
     df, cols = model_frame(spark, folder)
     tr = df.where(F.col("split") == "train")
     model = kernel_svm_pipeline(cols, kernel, 1.0, "scale", tr.count()).fit(tr)
     model.write().overwrite().save(scratch_path(spark, f"models/svm-{kernel}"))
     m = _margins(model, df).cache()
-    a, b = tune.platt_fit(m.where(F.col("split") == "train"))
+    a, b = tune.platt_fit(m.where(F.col("split") == "validation"))
     scored = tune.calibrated(m, a, b).withColumn("prediction", (F.col("margin") > 0).cast("int"))
     return classification_summary(scored)
 
