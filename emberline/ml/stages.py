@@ -51,8 +51,7 @@ class MedianImputerModel(Model, HasInputCols, _HasStats, DefaultParamsReadable,
 
 
 class MedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns each column's median (exact, by linear interpolation, up to ten million
-    values per column; a sketch beyond). All-null columns stay null."""
+    """Learns each column's median (exact, by linear interpolation). All-null columns stay null."""
 
     @keyword_only
     def __init__(self, inputCols=None):
