@@ -154,14 +154,15 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
 
 def yearly_stats(df: DataFrame, col: str, date: str = "date") -> DataFrame:
     """Mean, median, sum and count of ``col`` per calendar year."""
-    values = df.select(F.year(date).cast("int").alias("year"), F.col(col).cast("double").alias("value"))
+    undated = F.lit(-1_000_000)  # rows without a date are a group too, and joins skip null keys
+    values = df.select(F.coalesce(F.year(date), undated).cast("int").alias("year"), F.col(col).cast("double").alias("value"))
     counts = value_counts(values, ["year"])
     median = percentiles(counts, ["year"], [0.5]).select(F.col("year").alias("__year"), F.col("pcts")[0].alias("median"))
     v, c = F.col("value"), F.col("c")
     sums = counts.groupBy("year").agg(F.sum(v * c).alias("sum"),
                                       F.coalesce(F.sum(F.when(v.isNotNull(), c)), F.lit(0)).alias("count"))
-    return (sums.join(median, F.col("year").eqNullSafe(F.col("__year")), "left")
-            .select("year", (F.col("sum") / F.nullif("count", F.lit(0))).alias("mean"), "median", "sum", "count")
+    return (sums.join(median, F.col("year") == F.col("__year"), "left")
+            .select(F.nullif("year", undated).alias("year"), (F.col("sum") / F.nullif("count", F.lit(0))).alias("mean"), "median", "sum", "count")
             .orderBy("year"))
 
 
