@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.shared import annotate
+from emberline.llm.shared import annotate, lowest_rows
 
 WINDOW = 256
 WIDTHS = (2, 3, 4, 5)
@@ -119,14 +119,14 @@ def fit_language_net(labelled: DataFrame, *, text: str = "text", lang: str = "la
     start = F.pmod(draw, F.greatest(F.lit(1), F.length(text) - WINDOW // 2)).cast("int") + 1
     rows = (labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
             .select(F.xxhash64(text).alias("draw"), F.col(lang).cast("string").alias("lang"),
-                    F.substring(F.col(text), start, F.lit(WINDOW)).alias("part"))
-            .orderBy("draw", "lang").limit(sample).collect())
-    languages = sorted({r.lang for r in rows})
+                    F.substring(F.col(text), start, F.lit(WINDOW)).alias("part")))
+    drawn = lowest_rows(rows, sample, "draw", "lang")
+    languages = sorted({r.lang for r in drawn})
     net = ByteNet.new(languages)
     if len(languages) > 1:
-        parts = [r.part.encode()[:WINDOW].ljust(WINDOW, b"\0") for r in rows]
+        parts = [r.part.encode()[:WINDOW].ljust(WINDOW, b"\0") for r in drawn]
         codes = np.frombuffer(b"".join(parts), dtype=np.uint8).reshape(-1, WINDOW)
-        net.train(codes, np.array([languages.index(r.lang) for r in rows]))
+        net.train(codes, np.array([languages.index(r.lang) for r in drawn]))
     return net
 
 

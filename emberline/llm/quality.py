@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.shared import annotate, stored
+from emberline.llm.shared import annotate, lowest_rows, stored
 
 #: Buckets that n-grams are hashed into.
 BUCKETS = 1 << 16
@@ -130,7 +130,7 @@ def fit_quality(labelled: DataFrame, *, text: str = "text", label: str = "qualit
         share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
         return QualityModel(np.zeros(BUCKETS), 0.0, 1.0, float(np.log(share / (1 - share))))
     ratios = np.log(counts[1] / (sizes[1] + 2 * smoothing)) - np.log(counts[0] / (sizes[0] + 2 * smoothing))
-    drawn = rows.orderBy(F.xxhash64("features"), "good").limit(sample).collect()
+    drawn = lowest_rows(rows.withColumn("draw", F.xxhash64("features")), sample, "draw", "good")
     found = [np.frombuffer(r.features, dtype=np.uint16) for r in drawn]
     good = np.array([r.good for r in drawn])
     share = np.clip([1 - good.mean(), good.mean()], 1e-6, 1)

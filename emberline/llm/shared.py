@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
@@ -34,6 +34,21 @@ def blocks(column: pa.Array) -> Iterator[pa.Array]:
         yield column.slice(start)
 
 
+def lowest_rows(rows: DataFrame, n: int, draw: str, *ties: str) -> list[Row]:
+    """The ``n`` rows with the smallest ``draw`` (a 64-bit hash), ordered by it and ``ties``.
+
+    Counts of the hash's leading 16 bits tell first where the ``n``-th row
+    lies, so tasks return about ``n`` rows between them, not ``n`` each.
+    """
+    lead = F.shiftright(draw, 48)
+    cut, total = None, 0
+    for cut, count in sorted(rows.groupBy(lead.alias("lead")).count().collect()):
+        total += count
+        if total >= n:
+            break
+    return [] if cut is None else rows.where(lead <= cut).orderBy(draw, *ties).limit(n).collect()
+
+
 def annotate(docs: DataFrame, result: str, result_type: str, make: Callable[[], Callable[[pa.Array], pa.Array]],
              text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add column ``result``, computed from whole texts, to the columns ``keep`` (default: all).

@@ -7,8 +7,8 @@ import zlib
 import numpy as np
 import pytest
 
-from emberline.llm import (contamination, language, licenses, near_copies, packing, private_data, quality, token_store,
-                           url_rules)
+from emberline.llm import (contamination, language, licenses, near_copies, packing, private_data, quality, shared,
+                           token_store, url_rules)
 from emberline.llm.tokenizing import TextEncoder
 
 SCHEMA = "doc_id long, text string, result string"
@@ -196,3 +196,11 @@ def test_empty_tables_give_empty_results(spark, empty):
     assert near_copies.near_copies(empty).count() == 0
     assert private_data.find_private_data(empty).count() == 0
     assert licenses.find_licenses(empty).count() == 0
+
+
+def test_lowest_rows_are_the_first_in_hash_order(spark):
+    rows = spark.range(3000).selectExpr("id", "xxhash64(id div 3) as draw").repartition(7)
+    every = sorted((r.draw, r.id) for r in rows.collect())
+    for n in (1, 100, 2999, 5000):
+        assert [(r.draw, r.id) for r in shared.lowest_rows(rows, n, "draw", "id")] == every[:n]
+    assert shared.lowest_rows(rows.limit(0), 5, "draw") == []
