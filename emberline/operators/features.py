@@ -321,3 +321,17 @@ def project(df: DataFrame, cols: list[str], components, names: list[str]) -> Dat
     """Scores as JVM-side linear combinations of the columns."""
     return df.withColumns({n: sum((F.col(c) * F.lit(float(w)) for c, w in zip(cols, comp)), F.lit(0.0))
                            for n, comp in zip(names, components)})
+
+
+def label_thresholds(df: DataFrame, thresholds: dict[str, float], target: str = "fire_size_ha") -> DataFrame:
+    """Per threshold a 0/1 label (1 from the threshold on) and the whole table's class counts on every row.
+
+    ``thresholds`` maps column suffixes to values. The counts come from one pass over ``df``.
+    """
+    labels = {name: (F.col(target) >= value).cast("int") for name, value in thresholds.items()}
+    counts = df.agg(*[F.count(F.when(label == k, 1)).alias(f"{name}:{k}")
+                      for name, label in labels.items() for k in (0, 1)]).first()
+    for name, label in labels.items():
+        df = df.withColumns({f"label_{name}": label, f"negatives_{name}": F.lit(counts[f"{name}:0"]).cast("long"),
+                             f"positives_{name}": F.lit(counts[f"{name}:1"]).cast("long")})
+    return df

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.calendar import calendar_features, season_of_date
-from emberline.operators import columns, correlation, gridding, impute, profile
+from emberline.operators import columns, correlation, features, gridding, impute, profile
 from emberline.operators.iterative import impute_iterative as iterative_fill
 from emberline.plans.profiling import SUMMARY_COLUMNS, TARGET_FEATURES
 from emberline.plans.tables import fire_cell_days, joined_weather_fires, weather_cell_days
@@ -20,6 +20,10 @@ from emberline.schema import MEASURES, TARGET
 from emberline.session import cut_lineage, scratch_path
 
 
+#: Fire sizes in hectares from which a fire counts as large, by column suffix.
+SIZE_THRESHOLDS = {"0_01": 0.01, "0_1": 0.1, "0_5": 0.5, "1": 1.0}
+
+
 def _checkpointed(df: DataFrame, step: int = 0, name: str = "") -> DataFrame:
     return cut_lineage(df)
 
@@ -41,6 +45,18 @@ def build_model_table(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(path)
 
 
+def model_table_by_threshold(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The filled and joined table with a label and class counts per fire-size
+    threshold, for comparing experiments. It is written without its all-null
+    columns; the table returned has them."""
+    filled, _ = impute.impute_cascade(weather_cell_days(spark, folder), MEASURES, materialize=_checkpointed)
+    joined = cut_lineage(calendar_features(gridding.join_weather_fires(filled, fire_cell_days(spark, folder))))
+    table = features.label_thresholds(joined, SIZE_THRESHOLDS)
+    columns.drop_empty_columns(table).write.mode("errorifexists").parquet(
+        out or scratch_path(spark, "model-table-by-threshold"))
+    return table
+
+
 def impute_iterative(spark: SparkSession, folder: str) -> DataFrame:
     """The joined table with gaps in its measures filled by rounds of
     random-forest predictions from the other measures."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import gridding
+from emberline.operators import gridding, history
 from emberline.sources import tables
 
 
@@ -17,6 +17,11 @@ def weather_cell_days(spark: SparkSession, folder: str) -> DataFrame:
     return gridding.grid_weather_cell_day(tables.station_readings(spark, folder))
 
 
+def weather_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature range, wind vector, recent precipitation and days since rain per cell-day."""
+    return history.weather_history_features(tables.station_readings(spark, folder))
+
+
 def fire_cell_days(spark: SparkSession, folder: str) -> DataFrame:
     """Cell-day fires: burned area and fire count of usable current records."""
     return gridding.grid_fires_cell_day(tables.fire_reports(spark, folder))
