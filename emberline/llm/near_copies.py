@@ -8,8 +8,9 @@
 2. Texts with the same shingle set are one node from then on. Candidate pairs
    whose bitmaps differ too much are dropped.
 3. Full shingle sets confirm the others: first each node with its most similar
-   candidate, then all pairs that would still join two groups. Bands that very
-   many texts share are searched again for such pairs.
+   candidate, then all pairs that would still join two groups. Bands that many
+   texts share are searched again for such pairs: bitmap by bitmap or, in very
+   large bands, among the texts that share one of their rarest shingles.
 4. Confirmed links are united into components.
 """
 
@@ -32,8 +33,10 @@ SAMPLES = BANDS * ROWS
 BITS = 512
 #: In a band shared by more texts than this, a text is compared with the first of them and its neighbours only.
 NEAR, FAR = 15, 4
-#: Nodes of a very large band that are handled together.
+#: Nodes of a very large band, or with the same shingle, that are handled together.
 PART = 4096
+#: Counts of shingles are kept for so many values of their lowest bits.
+SLOTS = 1 << 18
 #: Bitmaps may show a similarity lower by this much than the true one: five standard deviations at 0.75.
 MARGIN = 0.22
 _RNG = np.random.default_rng(20240229)
@@ -201,7 +204,8 @@ def candidate_pairs(members: DataFrame, nodes: DataFrame, least: float) -> DataF
     A band shared by up to ``NEAR`` + 1 nodes gives all pairs. In a larger one
     each node meets its ``FAR`` neighbours in an order that puts nodes agreeing
     on the next band side by side, and the node drawn for the band: large
-    groups are mostly alike throughout. ``pairs_apart`` finds what this leaves.
+    groups are mostly alike throughout. ``pairs_apart`` and
+    ``pairs_by_shingle`` find what this leaves.
     """
     sketched = members.join(nodes.select("node", "sketch"), "node")
     window = Window.partitionBy("band", "part").orderBy("next", _turned("node")).rowsBetween(-NEAR, -1)
@@ -214,25 +218,30 @@ def candidate_pairs(members: DataFrame, nodes: DataFrame, least: float) -> DataF
         .select("node", "sketch", "first").distinct() \
         .join(nodes.select(F.col("node").alias("first"), F.col("sketch").alias("other_sketch")), "first") \
         .select("node", "sketch", F.col("first").alias("other"), "other_sketch")
-    differ: Column = F.lit(0)
-    for k in range(BITS // 64):
-        differ = differ + F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("other_sketch")[k]))
-    return (pairs.unionByName(stars).withColumn("bits", differ).where(F.col("bits") <= _differing_bits(least))
+    return (pairs.unionByName(stars).withColumn("bits", _bits_between("sketch", "other_sketch")).where(F.col("bits") <= _differing_bits(least))
             .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
             .agg(F.min("bits").alias("bits")))
 
 
-def pairs_apart(members: DataFrame, nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) in large bands that belong to different groups so far and whose bitmaps differ in few bits.
+def _bits_between(x: str, y: str) -> Column:
+    """In how many bits two bitmaps differ."""
+    differ: Column = F.lit(0)
+    for k in range(BITS // 64):
+        differ = differ + F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k]))
+    return differ
+
+
+def pairs_apart(members: DataFrame, own: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) in bands of up to ``PART`` nodes that belong to different groups so far and whose bitmaps are near.
 
-    Every part of a band compares the bitmaps of all nodes outside its largest
-    group with all others; only pairs that pass are returned.
+    ``own`` has every node's bitmap and group. A band compares the bitmaps of
+    all nodes outside its largest group with all others; only pairs that pass
+    are returned.
     """
-    own = nodes.select("node", "sketch").join(groups, "node", "left") \
-        .select("node", "sketch", F.coalesce("component", "node").alias("component"))
-    large = stored(members.where(F.col("n") > NEAR + 1).select("band", "part", "node").join(own, "node"), "large-bands")
-    mixed = stored(large.groupBy("band", "part").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                   .where("x <> y").select("band", "part"), "mixed-bands")
+    large = stored(members.where((F.col("n") > NEAR + 1) & (F.col("n") <= PART)).select("band", "node").join(own, "node"),
+                   "large-bands")
+    mixed = stored(large.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                   .where("x <> y").select("band"), "mixed-bands")
     bits = _differing_bits(least)
 
     def run(part: pa.Table) -> pa.Table:
@@ -249,7 +258,81 @@ def pairs_apart(members: DataFrame, nodes: DataFrame, groups: DataFrame, least:
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return (large.join(mixed, ["band", "part"]).groupBy("band", "part").applyInArrow(run, "a long, b long").distinct())
+    return large.join(mixed, "band").groupBy("band").applyInArrow(run, "a long, b long").distinct()
+
+
+def wide_nodes(members: DataFrame, own: DataFrame) -> DataFrame:
+    """The nodes of all bands of more than ``PART`` nodes that hold several groups."""
+    wide = members.where(F.col("n") > PART).select("band", "node").join(own.select("node", "component"), "node")
+    mixed = wide.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return stored(wide.join(mixed, "band").select("node").distinct(), "wide-nodes")
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of every set, enough that sets overlapping by ``percent`` share one of them.
+
+    Returns rows (node, size, shingle, rest); ``rest`` counts the set's
+    shingles from this one on, rarest first. All sets follow one order, by the
+    count of a shingle's slot and then the shingle itself: slots that several
+    shingles share make the search slower but miss nothing.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for x in batch.column(0):
+                np.add.at(total, np.frombuffer(x.as_buffer(), dtype=np.uint64) % np.uint64(SLOTS), 1)
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], names=["slot", "n"])
+
+    counted = (sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+               .toArrow())
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                x = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
+                n = len(x)
+                first = np.lexsort((x, counts[x % np.uint64(SLOTS)]))[:n + 1 + -percent * n // 100]
+                k = len(first)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(k, node)), pa.array(np.full(k, n)), pa.array(x[first].view(np.int64)),
+                     pa.array(n - np.arange(k))], names=["node", "size", "shingle", "rest"])
+
+    return sets.select("node", "shingles").mapInArrow(rarest, "node long, size long, shingle long, rest long")
+
+
+def pairs_by_shingle(sets: DataFrame, own: DataFrame, percent: int, least: float) -> DataFrame:
+    """Pairs (a, b) of different groups that can overlap by ``percent``, found from a rare shingle they share.
+
+    Nodes outside a shingle's largest group meet all others. Both sides are
+    dealt into parts, and every part meets every other, so a shingle that very
+    many nodes share takes several tasks. The first shingle that two sets share
+    tells how much they can have in common: what follows it in the shorter one.
+    """
+    rare = stored(rarest_shingles(sets, percent).join(own, "node"), "rare-shingles")
+    groups = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    mixed = stored(groups.groupBy("shingle").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"))
+                   .where("n > most.n")
+                   .select("shingle", F.col("most.component").alias("main"), F.ceil(F.col("n") / PART).alias("parts"),
+                           F.ceil((F.col("n") - F.col("most.n")) / PART).alias("outside_parts")), "mixed-shingles")
+    dealt = stored(rare.join(mixed, "shingle").withColumn("hash", F.xxhash64("node", "shingle")), "dealt-shingles")
+
+    def side(name: str, own_part: str, own_parts: str, other_part: str, other_parts: str) -> DataFrame:
+        return dealt.select("shingle", F.pmod("hash", own_parts).alias(own_part),
+                            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_parts) - 1)).alias(other_part),
+                            *[F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "main", "size", "rest", "sketch")])
+
+    x = side("x", "i", "outside_parts", "j", "parts").where("x_component <> x_main")
+    y = side("y", "j", "parts", "i", "outside_parts")
+    same = [x[c] == y[c] for c in ("shingle", "i", "j")]
+    fits = (F.col("x_component") != F.col("y_component")) \
+        & ((F.col("y_component") == F.col("y_main")) | (F.col("x_node") < F.col("y_node"))) \
+        & ((100 + percent) * F.least("x_rest", "y_rest") >= percent * (F.col("x_size") + F.col("y_size"))) \
+        & (_bits_between("x_sketch", "y_sketch") <= _differing_bits(least))
+    return x.join(y, same[0] & same[1] & same[2] & fits) \
+        .select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -292,24 +375,32 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
     least = percent / 100 - MARGIN
     pairs = stored(candidate_pairs(members, nodes, least), "candidates")
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        """Shingle sets of the texts in any pair, computed from the text: sets of all texts would be as large as these."""
-        wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-                  .select("node", F.col("key").alias("k"), F.col("text_hash").alias("h")))
+    def sets_of(some: DataFrame) -> DataFrame:
+        """Shingle sets of some nodes, computed from the text: sets of all texts would be as large as these."""
+        wanted = some.join(nodes, "node").select("node", F.col("key").alias("k"), F.col("text_hash").alias("h"))
         found = source.join(wanted, F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("h")))
         return stored(annotate(found, "shingles", "binary", lambda: _sets, "text", ["node"])
                       .groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles")
 
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
     best = pairs.groupBy("b").agg(F.min_by("a", "bits").alias("a"))
-    links = confirmed(best, sets_of(best), percent)
+    links = confirmed(best, sets_of(ends(best)), percent)
     groups = components(links)
+    own = stored(nodes.join(groups, "node", "left")
+                 .select("node", "sketch", F.coalesce("component", "node").alias("component")), "node-groups")
+    more = pairs_apart(members, own, least)
+    wide = wide_nodes(members, own)
+    if not wide.isEmpty():
+        more = more.unionByName(pairs_by_shingle(sets_of(wide), own, percent, least))
     a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-    apart = stored(pairs.select("a", "b").unionByName(pairs_apart(members, nodes, groups, least)).distinct()
+    apart = stored(pairs.select("a", "b").unionByName(more).distinct()
                    .join(a, "a", "left").join(b, "b", "left")
                    .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
                    .join(best, ["a", "b"], "left_anti"), "pairs-apart")
     if not apart.isEmpty():
-        groups = components(links.unionByName(confirmed(apart, sets_of(apart), percent)))
+        groups = components(links.unionByName(confirmed(apart, sets_of(ends(apart)), percent)))
 
     # Sets with several rows or links get their group's first document; all others are their own.
     several = stored(sets.join(groups, "node", "left").where("copies > 1 or component is not null")

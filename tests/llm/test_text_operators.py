@@ -135,6 +135,17 @@ def test_near_copies_group_by_shingle_overlap(spark, odd):
     assert left.where("doc_id = 4").count() == 2 and left.where("doc_id in (20, 21)").count() == 1
 
 
+def test_near_copies_are_found_among_many_pages_with_one_common_text(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART", 2)  # bands of 60 pages are very large ones here
+    rows = []
+    for site in range(8):
+        common = prose(104, 100 + site)
+        for page in range(60):  # only the first two are short enough to be alike through the common text alone
+            rows.append((100 * site + page, f"{common} {prose(10 if page < 2 else 45, 1000 * site + page + 200)}", ""))
+    groups = {r.doc_id: r.component for r in near_copies.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert groups == {k: k - 1 if k % 100 == 1 else k for k, _, _ in rows}
+
+
 def test_private_data_finds_known_forms_and_learns_what_leads_to_secrets(spark, odd):
     # Addresses, numbers and credentials below are made up for this test.
     texts = [(k, f"word password={'%032x' % (k * 7919)} end", "") for k in range(30, 50)]
