@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, payment cards and phone numbers have forms
 that patterns state. Other identifiers (passwords, tokens, account numbers)
 have none, but they follow typical words. Those are learned from the corpus:
-secrets of a recognisable form are the seeds, the text before a seed is a
-candidate pattern, and pattern and identifier scores are computed from each
+secrets of a recognisable form and the known forms are the seeds, the text
+before a seed is a candidate pattern, and pattern and identifier scores are computed from each
 other in rounds over the graph of which pattern precedes which identifier.
 Patterns that mostly lead to identifiers then mark new ones.
 """
@@ -29,18 +29,23 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-#: What an identifier may look like: 6 to 200 letters, digits, - or _, with a digit and a letter.
-_IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{6,200}(?![A-Za-z0-9_-])")
+#: What an identifier may look like: 6 or more letters, digits, - or _, with a digit.
+_IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{6,}")
+#: Without a digit it looks like any word, and must follow a colon or an equals sign.
+_WORD = re.compile(r"[:=][\s\"']{0,3}([A-Za-z_-]{6,})(?![A-Za-z0-9_-])")
+_LETTER = re.compile(r"[A-Za-z]")
+#: Up to this length, identifiers with digits and letters are told from other text by their form.
+_TYPICAL = 200
 #: Seeds: cloud access key ids, and runs of 16 or more hexadecimal digits.
 _SEED = re.compile(r"AKIA[A-Z0-9]{16}|[0-9a-f]{16,}|[0-9A-F]{16,}")
 #: The pattern before an identifier: the last word there, with any signs that join the two.
 _LEAD = re.compile(r"[^\W\d_]{2,40}[\s:=\"'#(\[]*$")
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _HINT = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.string()), ("identifier", pa.string()),
-                   ("seed", pa.bool_())])
+                   ("seed", pa.bool_()), ("form", pa.string())])
 _FOUND = pa.struct([("spans", pa.list_(_SPAN)), ("hints", pa.list_(_HINT))])
 _FOUND_TYPE = ("struct<spans:array<struct<kind:string,start:int,end:int>>,"
-               "hints:array<struct<start:int,end:int,pattern:string,identifier:string,seed:boolean>>>")
+               "hints:array<struct<start:int,end:int,pattern:string,identifier:string,seed:boolean,form:string>>>")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -81,16 +86,24 @@ def known_forms(text: str) -> list[tuple[str, int, int]]:
 
 
 def _hints(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Places that look like identifiers, outside known forms, with the pattern before each."""
-    out = []
-    if _DIGIT.search(text):
-        for m in _IDENTIFIER.finditer(text):
-            start, end = m.span()
-            if not any(a < end and start < b for _, a, b in spans):
-                lead = _LEAD.search(text, max(0, start - 60), start)
-                out.append({"start": start, "end": end, "identifier": m[0],
-                            "pattern": re.sub(r"\s+", " ", lead[0].lower()) if lead else None,
-                            "seed": bool(_SEED.fullmatch(m[0]))})
+    """Places that look like identifiers, with the pattern before each.
+
+    Their form is ``known`` (a known form, here as a seed only), ``mixed``
+    (digits and letters) or ``plain`` (digits alone, letters alone, very long).
+    """
+    def hint(start: int, end: int, form: str, seed: bool) -> dict:
+        lead = _LEAD.search(text, max(0, start - 60), start)
+        return {"start": start, "end": end, "identifier": text[start:end], "form": form, "seed": seed,
+                "pattern": re.sub(r"\s+", " ", lead[0].lower()) if lead else None}
+
+    out = [hint(start, end, "known", True) for _, start, end in spans]
+    places = [m.span() for m in _IDENTIFIER.finditer(text)] if _DIGIT.search(text) else []
+    places += [m.span(1) for m in _WORD.finditer(text)]
+    for start, end in places:
+        if not any(a < end and start < b for _, a, b in spans):
+            found = text[start:end]
+            mixed = end - start <= _TYPICAL and bool(_DIGIT.search(found) and _LETTER.search(found))
+            out.append(hint(start, end, "mixed" if mixed else "plain", mixed and bool(_SEED.fullmatch(found))))
     return out
 
 
@@ -130,14 +143,23 @@ def find_private_data(docs: DataFrame, *, text: str = "text", result: str = "pri
     Known forms come first, by kind and place, then what the learned patterns
     and seeds mark, as kind ``secret``. Spans of kind ``secret`` never overlap
     known forms. Null and empty texts have no spans.
+
+    A pattern is trusted for all identifiers if it mostly leads to seeds and
+    identifiers among everything that follows it; for those of mixed digits and
+    letters it is enough that it does so among their like.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != result]
     found = stored(annotate(docs, "__found", _FOUND_TYPE, _find, text, keep)
                    .withColumn("__row", F.monotonically_increasing_id()), "private-data")
     hints = found.where(F.size("__found.hints") > 0).select("__row", F.explode("__found.hints").alias("h")) \
         .select("__row", "h.*")
-    trusted = score_patterns(hints).where(F.col("confidence") >= confidence).select("pattern", F.lit(True).alias("trusted"))
-    marked = (hints.join(trusted, "pattern", "left").where("seed or trusted").groupBy("__row")
+    mixed = F.col("form") == "mixed"
+    trusted = stored(score_patterns(hints).withColumn("all", F.lit(True))
+                     .unionByName(score_patterns(hints.where(mixed)).withColumn("all", F.lit(False)))
+                     .where(F.col("confidence") >= confidence).groupBy("pattern").agg(F.max("all").alias("all")),
+                     "trusted-patterns")
+    marked = (hints.where("form <> 'known'").join(trusted, "pattern", "left")
+              .where(F.col("seed") | F.col("all") | (mixed & F.col("all").isNotNull())).groupBy("__row")
               .agg(F.array_sort(F.collect_list(F.struct(F.lit(LEARNED).alias("kind"), "start", "end"))).alias("__more")))
     spans = F.col("__found.spans")
     plain = found.where(F.size("__found.hints") == 0).withColumn(result, spans)

@@ -160,6 +160,18 @@ def test_private_data_finds_known_forms_and_learns_what_leads_to_secrets(spark,
     assert rows[1].result == [] and rows[1].masked is None and rows[2].masked == ""
 
 
+def test_private_data_of_digits_or_letters_alone_is_found_after_trusted_words(spark):
+    # Numbers and credentials below are made up for this test.
+    texts = [(k, f"set password={'%032x' % (k * 7919)} or tel: +1555010{k:04d} end", "") for k in range(30)]
+    long = "a1" * 150
+    texts += [(60, f"password=swordfish password=90210443 password={long} tel: 5550100", ""),
+              (61, "note: nothing of 20240131 or 5550100 here, page=welcome", "")]
+    found = private_data.find_private_data(spark.createDataFrame(texts, SCHEMA), result="result")
+    rows = {r.doc_id: r.masked for r in found.withColumn("masked", private_data.mask("text", "result")).collect()}
+    assert rows[60] == "password=<secret> password=<secret> password=<secret> tel: <secret>"
+    assert rows[61] == texts[-1][1]
+
+
 def test_licenses_need_the_whole_phrase(spark, odd):
     texts = [(70, "The MIT License. Released under the MIT\nlicense", ""), (71, "mit public license, general license", "")]
     docs = odd.unionByName(spark.createDataFrame(texts, SCHEMA))
