@@ -26,8 +26,10 @@ from emberline.session import scratch_path
 #: Vectors per shard and per lookup task.
 SHARD, BLOCK = 65_536, 4_096
 BEAM = 32
-#: Lookups per task that an exact scan audits, and the share of links they must find.
+#: Lookups per task that an exact scan audits, and the share of links and of nearest vectors they must find.
 AUDITED, RECALL = 64, 0.99
+#: Nearest vectors that an audit looks for: a shard may hold no link of any audited vector, but always these.
+NEAREST = 10
 #: Beyond this beam, comparing with the whole shard costs less than searching its graph.
 WIDEST = 256
 
@@ -56,7 +58,10 @@ def links_found(graph: VectorGraph, x: np.ndarray, queries: np.ndarray, least: f
     """
     beam = min(BEAM, len(x))
     audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[audit] @ x.T >= least
+    exact = queries[audit] @ x.T
+    truth = exact >= least
+    nearest = min(NEAREST, len(x))
+    bound = np.partition(exact, -nearest, axis=1)[:, -nearest] - 1e-5  # the search is in single precision
     left = np.arange(len(queries))
     found: list[tuple[np.ndarray, np.ndarray]] = []
     while len(left):
@@ -70,9 +75,11 @@ def links_found(graph: VectorGraph, x: np.ndarray, queries: np.ndarray, least: f
         full = linked.all(1) if beam < len(x) else np.zeros(len(left), dtype=bool)
         checked = np.isin(left, audit) & ~full
         if checked.any() and beam < len(x):
-            rows = truth[np.searchsorted(audit, left[checked])]
+            place = np.searchsorted(audit, left[checked])
+            rows = truth[place]
+            close = np.minimum((near[checked] >= bound[place, None]).sum(1), nearest).sum()
             hits = sum(int(rows[k, i[m]].sum()) for k, (i, m) in enumerate(zip(ids[checked], linked[checked], strict=True)))
-            if hits < RECALL * rows.sum():
+            if hits < RECALL * rows.sum() or close < RECALL * nearest * len(rows):
                 beam = min(len(x), 2 * beam)
                 continue
         row, place = np.nonzero(linked & ~full[:, None])

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from emberline.llm.vector_groups import group_vectors
+from emberline.llm.vector_groups import group_vectors, links_found
 
 
 def test_links_and_components_match_exact_cosines(spark):
@@ -23,5 +23,27 @@ def test_links_and_components_match_exact_cosines(spark):
     assert {(got[k].n_links, got[k].component == k, got[k].kept) for k, _ in odd} == {(0, True, True)}
 
 
+class HalfBlind:
+    """A graph that reaches only every other vector unless the beam is wide."""
+
+    def __init__(self, x):
+        self.x = x
+
+    def search(self, queries, beam):
+        near = queries @ self.x.T
+        if beam < 128:
+            near[:, 1::2] = -1
+        ids = np.argsort(-near, axis=1)[:, :beam]
+        return ids, np.take_along_axis(near, ids, 1)
+
+
+def test_search_widens_though_no_audited_vector_has_a_link():
+    rng = np.random.default_rng(3)
+    x, queries = (v / np.linalg.norm(v, axis=1)[:, None] for v in rng.normal(size=(2, 1000, 32)))
+    queries[1] = x[501]  # the only link, of a vector that is not audited
+    query, node = links_found(HalfBlind(x), x, queries, 0.95)
+    assert (query.tolist(), node.tolist()) == ([1], [501])
+
+
 def test_no_vectors(spark):
     assert group_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
