@@ -105,7 +105,7 @@ def test_benchmark_hits_match_plain_search_in_one_or_several_passes(spark, odd):
     item = ODD[3][1].split()
     tests = spark.createDataFrame([(7, " ".join(item[5:20]).upper()), (7, " ".join(item[5:20]).upper()), (8, "another"),
                                    (9, None), (10, "..."), (None, "text")], "item_id long, text string")
-    for limit in (1 << 20, 40):
+    for limit in (1 << 20, 40 * contamination.STATE_BYTES):
         rows = contamination.find_benchmark_text(odd, tests, result="result", automaton_bytes=limit).collect()
         assert len(rows) == len(ODD)
         for r in rows:
@@ -119,6 +119,37 @@ def test_benchmark_hits_match_plain_search_in_one_or_several_passes(spark, odd):
                 assert r.result.n_hit == 0
 
 
+def test_benchmark_hits_of_accented_and_foreign_words_match_a_plain_search(spark):
+    words, rng = ["đàn", "àb", "ông", "Å", "Привет", "中文", "the", "The", "x"], np.random.default_rng(5)
+
+    def texts(n, most):
+        return [(k, " ".join(rng.choice(words[:rng.choice([3, 9])], rng.integers(0, most)))) for k in range(n)]
+
+    items, docs = texts(12, 12), texts(300, 40)
+
+    def parts(text):
+        return text.replace("T", "t").split()
+
+    def found(text, window=4):
+        own, hit, names = parts(text), set(), set()
+        for name, item in items:
+            item = parts(item)
+            n = min(window, len(item))
+            for i in range(len(item) - n + 1 if item else 0):
+                for j in range(len(own) - n + 1):
+                    if own[j:j + n] == item[i:i + n]:
+                        hit.update(range(j, j + n))
+                        names.add(str(name))
+        return len(own), len(hit), sorted(names)
+
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    for limit in (1 << 30, 100 * contamination.STATE_BYTES):
+        rows = contamination.find_benchmark_text(*tables, window=4, automaton_bytes=limit).collect()
+        assert len(rows) == len(docs)
+        for r in rows:
+            assert (r.benchmark.n_words, r.benchmark.n_hit, r.benchmark["items"]) == found(r.text), r.text
+
+
 def test_near_copies_group_by_shingle_overlap(spark, odd):
     base = prose(200, 9).split()
     near, far = base[:-10] + prose(10, 10).split(), base[:100] + prose(100, 11).split()
