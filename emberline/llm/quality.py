@@ -93,6 +93,21 @@ def _calibrate(margins: np.ndarray, good: np.ndarray, cost: np.ndarray) -> tuple
     return (float(p[0]), float(p[1])) if p[0] > 0 and np.isfinite(p).all() else (1.0, 0.0)
 
 
+def draw_labelled(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", label: str = "quality",
+                  most: int = 40_000) -> DataFrame:
+    """The rows of ``docs`` that have a label 0 or 1, with it; ``most`` labels at most, drawn by a hash of the key.
+
+    The drawn keys are few enough to be sent to every task, so no text is
+    shuffled to its label. A key with several labels takes the commoner one,
+    good if even.
+    """
+    known = (labels.where(F.col(label).isin(0, 1)).groupBy(key).agg((F.avg(label) >= 0.5).cast("int").alias(label))
+             .withColumn("draw", F.xxhash64(key)))
+    drawn = docs.sparkSession.createDataFrame([(r[key], r[label]) for r in lowest_rows(known, most, "draw", key)],
+                                              known.drop("draw").schema)
+    return docs.join(F.broadcast(drawn), key)
+
+
 def fit_quality(labelled: DataFrame, *, text: str = "text", label: str = "quality", sample: int = 6000,
                 smoothing: float = 1.0) -> QualityModel:
     """Learn from rows with a text and a label 0 or 1.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import (contamination, language, licenses, near_copies, packing, private_data, quality, token_store,
-                           url_rules, vector_groups)
+                           toxicity, url_rules, vector_groups)
 from emberline.session import scratch_path
 
 
@@ -55,14 +55,23 @@ def _part(key: str, parts: int) -> Column:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from two thirds of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    labels = (table(spark, folder, "labels").where("quality is not null").groupBy("doc_id")
-              .agg((F.avg("quality") >= 0.5).cast("int").alias("quality")))
-    model = quality.fit_quality(docs.where(_part("doc_id", 3) != 1).join(labels, "doc_id"))
+    labels = table(spark, folder, "labels").where(_part("doc_id", 3) != 1)
+    model = quality.fit_quality(quality.draw_labelled(docs, labels))
     scored = quality.score_quality(docs, model, result="score", keep=["doc_id"])
     return scored.select("doc_id", (_part("doc_id", 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs.where(_part("doc_id", 4) != 2),
+                                  table(spark, folder, "labels").where(_part("doc_id", 4) != 2))
+    scored = toxicity.score_toxicity(docs, model, result="score", keep=["doc_id"])
+    return scored.select("doc_id", (_part("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three quarters of those whose language is given."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
