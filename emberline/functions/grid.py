@@ -21,3 +21,14 @@ def cell_coordinate(index: Column | str, cells_per_degree: int = 10) -> Column:
     """Coordinate of a cell's centre from its index."""
     c = F.col(index) if isinstance(index, str) else index
     return c / float(cells_per_degree)
+
+
+#: Mean radius of the earth in kilometres.
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+    """Distance between two points given in degrees, in kilometres rounded to metres."""
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    chord = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    return F.round(2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))), 3)

@@ -45,11 +45,12 @@ def clean_measures(readings: DataFrame, measures: list[str] = MEASURES,
 
 
 def grid_weather_cell_day(readings: DataFrame, measures: list[str] = MEASURES,
-                          time_col: str = "obs_time") -> DataFrame:
+                          time_col: str = "obs_time", more: tuple = ()) -> DataFrame:
     """Mean of every measure per (date, cell_x, cell_y).
 
     Every reading counts, copies included; rows without coordinates are left
-    out. ``n_readings`` is the number of readings in the cell-day.
+    out. ``n_readings`` is the number of readings in the cell-day. ``more``
+    holds further aggregates over the cleaned measures, added as last columns.
     """
     located = readings.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     cells = located.select(
@@ -61,13 +62,13 @@ def grid_weather_cell_day(readings: DataFrame, measures: list[str] = MEASURES,
     agg = cells.groupBy(*CELL_DAY_KEY).agg(
         F.count(F.lit(1)).alias("n_readings"),
         *[F.avg(m).alias(m) for m in measures],
+        *more,
     )
     return agg.select(
         *CELL_DAY_KEY,
         cell_coordinate("cell_x").alias("longitude"),
         cell_coordinate("cell_y").alias("latitude"),
-        "n_readings",
-        *measures,
+        *agg.columns[len(CELL_DAY_KEY):],
     )
 
 
@@ -132,16 +133,15 @@ def grid_fire_records(usable: DataFrame) -> DataFrame:
     )
 
 
-def grid_fires_cell_day(reports: DataFrame) -> DataFrame:
-    """Current fire records snapped to the grid, rejected records left out."""
+def usable_fire_records(reports: DataFrame) -> DataFrame:
+    """Current fire records that can be gridded, with their parsed ``date``."""
     classified = classify_fire_records(current_fire_reports(reports))
-    return grid_fire_records(classified.where(F.col("reject_reason").isNull()))
+    return classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def rejected_fire_records(reports: DataFrame) -> DataFrame:
-    """Current fire records that cannot be gridded, with the reason."""
-    classified = classify_fire_records(current_fire_reports(reports))
-    return classified.where(F.col("reject_reason").isNotNull()).drop("date")
+def grid_fires_cell_day(reports: DataFrame) -> DataFrame:
+    """Current fire records snapped to the grid, rejected records left out."""
+    return grid_fire_records(usable_fire_records(reports))
 
 
 def join_weather_fires(weather: DataFrame, fires: DataFrame, how: str = "inner") -> DataFrame:

@@ -5,13 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.grid import cell_index
-from emberline.operators.gridding import clean_measures
+from emberline.operators.gridding import grid_weather_cell_day
 from emberline.schema import CELL_DAY_KEY
 
 _USED = ["max_temp", "min_temp", "precipitation", "wind_speed", "wind_direction"]
 
 
+HISTORY = ["temp_range", "wind_u", "wind_v", "precip_30d", "days_since_rain"]
+
+
+def wind_vector() -> tuple:
+    """Aggregates over readings: the mean wind vector's parts to the east and to the north."""
+    angle = F.radians("wind_direction")
+
+    def wind(part):
+        return F.round(F.avg(-F.col("wind_speed") * part), 6) + F.lit(0.0)  # no negative zero
+
+    return wind(F.sin(angle)).alias("wind_u"), wind(F.cos(angle)).alias("wind_v")
+
+
+def add_history(daily: DataFrame, days: int = 30) -> DataFrame:
+    """Add temperature range, recent precipitation and days since rain to one row per day of a cell."""
+    cell = Window.partitionBy("cell_x", "cell_y").orderBy(F.unix_date("date"))
+    rain = F.max(F.when(F.col("precipitation") > 0, F.col("date"))).over(cell.rangeBetween(Window.unboundedPreceding, 0))
+    return daily.withColumns({"temp_range": F.col("max_temp") - F.col("min_temp"),
+                              "precip_30d": F.sum("precipitation").over(cell.rangeBetween(1 - days, 0)),
+                              "days_since_rain": F.datediff("date", rain)})
+
+
 def weather_history_features(readings: DataFrame, days: int = 30) -> DataFrame:
     """Temperature range, mean wind vector, recent precipitation and days since rain per cell-day.
 
@@ -21,19 +42,4 @@ def weather_history_features(readings: DataFrame, days: int = 30) -> DataFrame:
     dry or wet. Readings are averaged first, so the windows hold one row per
     day of a cell.
     """
-    located = readings.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    cells = located.select(F.to_date("obs_time").alias("date"), cell_index("longitude").alias("cell_x"),
-                           cell_index("latitude").alias("cell_y"), *clean_measures(located, _USED, ()))
-    angle = F.radians("wind_direction")
-
-    def wind(part):
-        return F.round(F.avg(-F.col("wind_speed") * part), 6) + F.lit(0.0)  # no negative zero
-
-    daily = cells.groupBy(*CELL_DAY_KEY).agg(
-        (F.avg("max_temp") - F.avg("min_temp")).alias("temp_range"), wind(F.sin(angle)).alias("wind_u"),
-        wind(F.cos(angle)).alias("wind_v"), F.avg("precipitation").alias("precipitation"))
-    cell = Window.partitionBy("cell_x", "cell_y").orderBy(F.unix_date("date"))
-    rain = F.max(F.when(F.col("precipitation") > 0, F.col("date"))).over(cell.rangeBetween(Window.unboundedPreceding, 0))
-    return daily.select(*CELL_DAY_KEY, "temp_range", "wind_u", "wind_v",
-                        F.sum("precipitation").over(cell.rangeBetween(1 - days, 0)).alias("precip_30d"),
-                        F.datediff("date", rain).alias("days_since_rain"))
+    return add_history(grid_weather_cell_day(readings, _USED, more=wind_vector()), days).select(*CELL_DAY_KEY, *HISTORY)

@@ -82,3 +82,19 @@ m AS (SELECT {", ".join(f"avg({c}) AS mean_{c}" for c in _IN_FAMILY)} FROM w)
 SELECT {_KEYS}, {", ".join(_related(c, _IN_FAMILY[c]) if c in _IN_FAMILY else c for c in MEASURES)}
 FROM w, m
 """
+
+# Each gap filled with the mean of its cell's five nearest days that have the value, the earlier first if equally near.
+IMPUTE_NEAREST_DAYS_SQL = f"""
+WITH w AS ({CELL_DAY_WEATHER_SQL}),
+long AS (UNPIVOT w ON {", ".join(MEASURES)} INTO NAME measure VALUE v),
+gap AS (SELECT date, cell_x, cell_y, m.measure FROM w CROSS JOIN (SELECT unnest({MEASURES}) AS measure) m
+        ANTI JOIN long USING (date, cell_x, cell_y, measure)),
+near AS (SELECT gap.*, long.v FROM gap JOIN long USING (cell_x, cell_y, measure)
+         QUALIFY row_number() OVER (PARTITION BY gap.date, cell_x, cell_y, measure
+                                    ORDER BY abs(long.date - gap.date), long.date) <= 5),
+filled AS (PIVOT (SELECT date, cell_x, cell_y, measure, avg(v) AS v FROM near GROUP BY ALL)
+           ON measure IN ({", ".join(f"'{m}'" for m in MEASURES)}) USING any_value(v))
+SELECT w.date, w.cell_x, w.cell_y, w.longitude, w.latitude, w.n_readings,
+       {", ".join(f"coalesce(w.{m}, filled.{m}) AS {m}" for m in MEASURES)}
+FROM w LEFT JOIN filled USING (date, cell_x, cell_y)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import impute
+from emberline.operators import impute, nearest_days
 from emberline.plans.tables import weather_cell_days
 from emberline.schema import CELL_DAY_KEY, MEASURES
 from emberline.session import cut_lineage
@@ -60,8 +60,6 @@ def fill_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return final
 
 
-def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells filled by each cascade step and gaps left after it."""
-    _, stages = impute.impute_cascade(weather_cell_days(spark, folder), MEASURES,
-                                      materialize=_checkpointed)
-    return impute.imputation_audit(stages, MEASURES)
+def impute_nearest_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill each gap with the mean of the same cell's five nearest days that have the value."""
+    return nearest_days.impute_nearest_days(weather_cell_days(spark, folder))

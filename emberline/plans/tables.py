@@ -38,12 +38,6 @@ def season_cell_fire_summary(spark: SparkSession, folder: str) -> DataFrame:
     return gridding.season_cell_fire_summary(joined_weather_fires(spark, folder))
 
 
-def non_empty_weather_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns of the cell-day weather table holding at least one value."""
-    from emberline.operators.columns import non_empty_columns
-    return non_empty_columns(weather_cell_days(spark, folder))
-
-
 def near_constant_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Measures whose commonest value covers over 99% of their values."""
     from emberline.operators.columns import near_constant_columns

@@ -41,7 +41,7 @@ def _first_lines(spark: SparkSession, pattern: str) -> dict[str, str]:
             line = reader.readLine()
         finally:
             reader.close()
-        out[path.toString()] = (line or "").rstrip("\r")
+        out[path.toString()] = (line or "").removeprefix("\ufeff").rstrip("\r")
     return out
 
 
@@ -55,7 +55,7 @@ def _header_fields(header: str) -> list[tuple[str, int]]:
     """Each header text with how often it stood further left in the same header."""
     seen: Counter[str] = Counter()
     fields = []
-    for text in next(csv.reader([header.lstrip("\ufeff")]), []):
+    for text in next(csv.reader([header]), []):
         text = text.strip() or "unnamed"
         fields.append((text, seen[text]))
         seen[text] += 1
@@ -81,6 +81,11 @@ def column_names(headers: list[str]) -> dict[tuple[str, int], str]:
     return names
 
 
+def _cut_value() -> F.Column:
+    """True for a line with an odd number of quotes: part of a value that goes on in another line."""
+    return F.length(F.regexp_replace("line", '[^"]', "")) % 2 == 1
+
+
 def _parsed(spark: SparkSession, pattern: str) -> list[tuple[DataFrame, list[str]]]:
     """Per distinct header: its files' lines (file_path, line, f0, f1, ..., malformed) and their column names."""
     heads = _first_lines(spark, pattern)
@@ -96,11 +101,13 @@ def _parsed(spark: SparkSession, pattern: str) -> list[tuple[DataFrame, list[str
         if not columns:
             continue
         schema = ", ".join([f"f{i} string" for i in range(len(columns))] + ["malformed string"])
-        lines = (spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_path"),
-                                               F.col("value").alias("line"))
+        # Files may begin with a byte order mark, which is no part of the header.
+        line = F.regexp_replace(F.col("value"), "^\ufeff|\r$", "")
+        lines = (spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_path"), line.alias("line"))
                  .where((F.trim("line") != "") & (F.col("line") != header)))
         fields = F.from_csv("line", schema, {"columnNameOfCorruptRecord": "malformed", "escape": '"'})
-        out.append((lines.select("file_path", "line", F.inline(F.array(fields))), columns))
+        parsed = lines.select("file_path", "line", F.inline(F.array(fields)))
+        out.append((parsed.withColumn("malformed", F.when(_cut_value(), F.col("line")).otherwise(F.col("malformed"))), columns))
     return out
 
 
@@ -109,8 +116,9 @@ def read_csv_folder(spark: SparkSession, pattern: str, with_file: bool = True) -
 
     Raises ``FileNotFoundError`` when no file matches. With ``with_file`` a
     ``file_path`` column holds each row's source file. Lines with more or fewer
-    fields than their header are left to ``malformed_csv_lines``; lines that
-    repeat the header are no data. Files without a header line are skipped.
+    fields than their header, and both halves of a quoted value with a line
+    break inside, are left to ``malformed_csv_lines``; lines that repeat the
+    header are no data. Files without a header line are skipped.
     """
     out = None
     for lines, columns in _parsed(spark, pattern):
@@ -125,7 +133,8 @@ def malformed_csv_lines(spark: SparkSession, pattern: str) -> DataFrame:
     out = spark.createDataFrame([], "file_path string, line string, reason string")
     for lines, columns in _parsed(spark, pattern):
         out = out.unionByName(lines.where("malformed is not null").select(
-            "file_path", "line", F.lit(f"not {len(columns)} fields as in the header").alias("reason")))
+            "file_path", "line", F.when(_cut_value(), "a quoted value with a line break")
+            .otherwise(f"not {len(columns)} fields as in the header").alias("reason")))
     return out
 
 

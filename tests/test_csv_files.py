@@ -52,3 +52,14 @@ def test_case_twins_and_malformed_lines(spark, tmp_path):
     bad = malformed_csv_lines(spark, str(tmp_path / "*.csv")).collect()
     assert sorted(r["line"] for r in bad) == ["2,20", "3,30,31,32"]
     assert all(r["file_path"].endswith("/a.csv") and "3 fields" in r["reason"] for r in bad)
+
+
+def test_byte_order_mark_and_quoted_line_breaks(spark, tmp_path):
+    # Made-up export files: one begins with a byte order mark, one has a value with a line break inside.
+    (tmp_path / "a.csv").write_bytes("\ufeffid,name,temp\r\n1,é,2.5\r\n2,\ufeffx,3\r\n".encode())
+    (tmp_path / "b.csv").write_text('id,name,temp\n3,"x\ny",4\n4,"he said ""so""",5\n')
+    df = coerce_numeric(read_csv_folder(spark, str(tmp_path / "*.csv"), with_file=False))
+    assert dict(df.dtypes) == {"id": "double", "name": "string", "temp": "double"}
+    assert sorted(tuple(r) for r in df.collect()) == [(1.0, "é", 2.5), (2.0, "\ufeffx", 3.0), (4.0, 'he said "so"', 5.0)]
+    bad = malformed_csv_lines(spark, str(tmp_path / "*.csv")).collect()
+    assert sorted((r["line"], r["reason"]) for r in bad) == [(half, "a quoted value with a line break") for half in ('3,"x', 'y",4')]

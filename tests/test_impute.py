@@ -3,7 +3,7 @@ import datetime
 import pytest
 
 from emberline.operators import impute, impute_sql
-from emberline.plans import gaps
+from emberline.plans import gaps, written
 from tests.oracle import assert_matches
 
 D = datetime.date
@@ -69,7 +69,7 @@ def test_fill_steps_match_sql(spark, sf001, query, sql):
 
 
 def test_audit_accounts_for_every_gap(spark, sf001):
-    rows = gaps.imputation_audit(spark, sf001).orderBy("step").collect()
+    rows = written.imputation_audit(spark, sf001).orderBy("step").collect()
     assert [r["step"] for r in rows] == list(range(7))
     assert rows[0]["filled"] == 0
     assert sum(r["filled"] for r in rows) == rows[0]["remaining"] - rows[-1]["remaining"]
