@@ -37,14 +37,14 @@ def latest_readings(spark: SparkSession, table: str) -> DataFrame:
     return merge.combine_readings(batches.read_batches(spark, table, merge.LATEST_READINGS_SCHEMA))
 
 
-def compact_fires(spark: SparkSession, table: str) -> None:
-    """Fold every finished batch into one base folder; the merged view is unchanged."""
-    batches.compact(spark, table, merge.CURRENT_FIRES_SCHEMA, merge.combine_fire_reports)
+def compact_fires(spark: SparkSession, table: str, new_table: str) -> None:
+    """Write ``new_table`` with all batches merged into one; the merged view is the same."""
+    batches.compact(spark, table, merge.CURRENT_FIRES_SCHEMA, merge.combine_fire_reports, new_table)
 
 
-def compact_readings(spark: SparkSession, table: str) -> None:
-    """Fold every finished batch into one base folder; the merged view is unchanged."""
-    batches.compact(spark, table, merge.LATEST_READINGS_SCHEMA, merge.combine_readings)
+def compact_readings(spark: SparkSession, table: str, new_table: str) -> None:
+    """Write ``new_table`` with all batches merged into one; the merged view is the same."""
+    batches.compact(spark, table, merge.LATEST_READINGS_SCHEMA, merge.combine_readings, new_table)
 
 
 def stream_fire_reports(spark: SparkSession, source: str, schema, table: str, checkpoint: str,

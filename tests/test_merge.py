@@ -10,6 +10,7 @@ from emberline.plans import merges, tables
 from emberline.sources import batches
 from emberline.sources.tables import fire_reports, station_readings
 from emberline.streaming import cell_days, keyed_tables
+from emberline.streaming.fire_weather import FireWeatherTable, stream_fire_weather
 from tests.oracle import assert_matches
 
 
@@ -36,8 +37,9 @@ def test_batches_in_any_order_and_reruns(spark, data_root):
         keyed_tables.merge_fire_reports(spark, many, reports.where(F.col("__b") == b).drop("__b"), bid)
     keyed_tables.merge_fire_reports(spark, many, reports.where(F.col("__b") == 0).drop("__b"), 2)  # rerun
     assert sorted(keyed_tables.current_fires(spark, many).collect()) == want
-    keyed_tables.compact_fires(spark, many)
-    assert sorted(keyed_tables.current_fires(spark, many).collect()) == want
+    compacted = _fresh("compacted")
+    keyed_tables.compact_fires(spark, many, compacted)
+    assert sorted(keyed_tables.current_fires(spark, compacted).collect()) == want
 
 
 def test_stream_survives_restart(spark, sf001):
@@ -65,8 +67,9 @@ def test_fresh_checkpoint_on_an_old_table_is_refused(spark, data_root):
     half = F.pmod(F.xxhash64("fire_id", "reported_at"), F.lit(2))
     reports.where(half == 0).write.mode("append").parquet(landing)
     run(ckpt)
-    keyed_tables.compact_fires(spark, table)
-    keyed_tables.compact_fires(spark, table)  # nothing new to fold
+    old, once, table = table, _fresh("once"), _fresh("twice")
+    keyed_tables.compact_fires(spark, old, once)
+    keyed_tables.compact_fires(spark, once, table)  # nothing new to fold
     with pytest.raises(StreamingQueryException, match="resume that query"):
         run(_fresh("other"))
     reports.where((half != 0) | half.isNull()).write.mode("append").parquet(landing)
@@ -86,6 +89,49 @@ def test_batch_finished_during_compaction_is_counted_once(spark, sf001):
         cell_days.merge_readings_batch(spark, table, readings, 1)
         return cell_days.add_partials(partials)
 
-    batches.compact(spark, table, cell_days.PARTIAL_SCHEMA, merge_while_another_arrives)
-    total = cell_days.current_cell_days(spark, table).agg(F.sum("n_readings")).first()[0]
+    compacted = _fresh("compacted")
+    batches.compact(spark, table, cell_days.PARTIAL_SCHEMA, merge_while_another_arrives, compacted)
+    total = cell_days.current_cell_days(spark, compacted).agg(F.sum("n_readings")).first()[0]
     assert total == 2 * readings.where("longitude is not null and latitude is not null").count()
+
+
+def test_revised_fires_leave_their_old_cell_day(spark, data_root):
+    reports, readings = (r(spark, f"{data_root}/sf0.001") for r in (fire_reports, station_readings))
+    table = FireWeatherTable(spark, _fresh("table"))
+    table.add_readings(spark, "", readings, 0)
+    fire = reports.where("fire_id is not null").limit(1)
+    spot = readings.where("longitude is not null and latitude is not null").select(
+        "longitude", "latitude", F.to_date("obs_time").cast("string").alias("ignition_date"))
+    first, last = (spot.orderBy(o).first() for o in (F.asc("obs_time"), F.desc("obs_time")))
+
+    def report(place, hour, size=1.0):
+        return fire.withColumns({"longitude": F.lit(place["longitude"]), "latitude": F.lit(place["latitude"]),
+                                 "ignition_date": F.lit(place["ignition_date"]), "fire_size_ha": F.lit(size),
+                                 "reported_at": F.lit(f"2023-01-01 {hour:02d}:00:00").cast("timestamp_ntz")})
+
+    def dates():
+        return [str(r["date"]) for r in table.current().collect()]
+
+    table.add_reports(spark, "", report(first, 5), 0)
+    assert dates() == [first["ignition_date"]]
+    for _ in range(2):  # the second time is a replay after a stop between both steps
+        table.add_reports(spark, "", report(last, 6), 1)
+        assert dates() == [last["ignition_date"]]
+    table.add_reports(spark, "", report(first, 4), 2)  # older than what is known
+    assert dates() == [last["ignition_date"]]
+    table.add_reports(spark, "", report(last, 7, -1.0), 3)  # unusable
+    assert dates() == []
+
+
+def test_two_streams_give_the_joined_table_across_a_restart(spark, sf001):
+    readings, reports = station_readings(spark, sf001), fire_reports(spark, sf001)
+    landing, root, ckpt = _fresh("landing"), _fresh("table"), _fresh("ckpt")
+    early = F.pmod(F.xxhash64("received_at", "native_id"), F.lit(2)) == 0, F.pmod(F.xxhash64("reported_at"), F.lit(2)) == 0
+    for part in (0, 1):
+        for name, rows, first in (("readings", readings, early[0]), ("reports", reports, early[1])):
+            rows.where(~first if part else first).coalesce(1).write.mode("append").parquet(f"{landing}/{name}")
+        table = FireWeatherTable(spark, root)
+        for query in stream_fire_weather(table, f"{landing}/readings", readings.schema, f"{landing}/reports", reports.schema,
+                                         ckpt, max_files=1):
+            query.awaitTermination()
+    assert_matches(table.current(), sf001, gridding_sql.JOINED_SQL)
