@@ -98,3 +98,29 @@ SELECT w.date, w.cell_x, w.cell_y, w.longitude, w.latitude, w.n_readings,
        {", ".join(f"coalesce(w.{m}, filled.{m}) AS {m}" for m in MEASURES)}
 FROM w LEFT JOIN filled USING (date, cell_x, cell_y)
 """
+
+
+# The cell-day weather table with every tenth value hidden.
+_HIDDEN = ", ".join(f"CASE WHEN (date - DATE '1970-01-01' + cell_x + cell_y + {k}) % 10 <> 0 THEN {m} END AS {m}"
+                    for k, m in enumerate(MEASURES, start=1))
+_HIDDEN_WEATHER_SQL = f"SELECT {_KEYS}, {_HIDDEN} FROM ({CELL_DAY_WEATHER_SQL})"
+
+
+def _errors(method: str, filling: str) -> str:
+    parts = []
+    for k, m in enumerate(MEASURES, start=1):
+        hidden = f"(w.date - DATE '1970-01-01' + w.cell_x + w.cell_y + {k}) % 10 = 0 AND w.{m} IS NOT NULL"
+        apart = f"CASE WHEN abs(f.{m} - w.{m}) < 1e-9 THEN 0 ELSE abs(f.{m} - w.{m}) END"
+        parts.append(f"SELECT '{method}' AS method, '{m}' AS measure, count(*) AS hidden, count(f.{m}) AS filled, "
+                     f"avg({apart}) AS mae, sqrt(avg(pow({apart}, 2))) AS rmse "
+                     f"FROM w JOIN f USING (date, cell_x, cell_y) WHERE {hidden}")
+    return (f"SELECT * FROM (WITH w AS ({CELL_DAY_WEATHER_SQL}), "
+            f"f AS MATERIALIZED ({filling.replace(CELL_DAY_WEATHER_SQL, _HIDDEN_WEATHER_SQL)}) {' UNION ALL '.join(parts)})")
+
+
+# Errors of every method over values hidden from it.
+COMPARE_GAP_FILLERS_SQL = " UNION ALL ".join(_errors(method, filling) for method, filling in {
+    "interpolate_linear": INTERPOLATE_LINEAR_SQL, "interpolate_linear_per_cell": INTERPOLATE_PER_CELL_SQL,
+    "impute_nearest_days": IMPUTE_NEAREST_DAYS_SQL, "fill_same_date": FILL_SAME_DATE_SQL,
+    "fill_from_related": FILL_FROM_RELATED_SQL, "forward_fill": FORWARD_FILL_SQL, "backward_fill": BACKWARD_FILL_SQL,
+    "fill_median": FILL_MEDIAN_SQL}.items())

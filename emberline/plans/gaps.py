@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import impute, nearest_days
+from emberline.operators import compare_fillers, impute, nearest_days
 from emberline.plans.tables import weather_cell_days
 from emberline.schema import CELL_DAY_KEY, MEASURES
 from emberline.session import cut_lineage
@@ -63,3 +63,8 @@ def fill_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def impute_nearest_days(spark: SparkSession, folder: str) -> DataFrame:
     """Fill each gap with the mean of the same cell's five nearest days that have the value."""
     return nearest_days.impute_nearest_days(weather_cell_days(spark, folder))
+
+
+def compare_gap_fillers(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of every gap-filling method per measure, over known values hidden from it."""
+    return compare_fillers.compare_gap_fillers(cut_lineage(compare_fillers.hide_values(weather_cell_days(spark, folder))))
