@@ -62,7 +62,7 @@ def match_fires_to_weather(fires: DataFrame, weather: DataFrame, km: float = 50.
         *f.columns, *[F.col(f"w.{c}").alias(c) for c in ("weather_cell_x", "weather_cell_y", "distance_km", *MEASURES)])
 
 
-def in_own_cell(matched: DataFrame) -> Column:
+def in_own_cell() -> Column:
     """True where a matched fire's weather is that of its own cell."""
     return (F.col("weather_cell_x") == cell_index("longitude")) & (F.col("weather_cell_y") == cell_index("latitude"))
 

@@ -2,8 +2,7 @@
 
 Each job writes below an output folder (by default a fresh one below the
 shared ``spark.checkpoint.dir``) and returns the stored table. What it leaves
-out, and why, goes to a table beside it, and so do row counts, which Spark
-takes while it writes:
+out, and why, goes to a table beside it, and so do row counts:
 
 * ``<out>/table``    -- the result
 * ``<out>/rejected`` -- records or lines left out, where the job rejects any
@@ -12,7 +11,7 @@ takes while it writes:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators import columns, exports, gridding, history, impute, matching
@@ -22,21 +21,13 @@ from emberline.session import cut_lineage, scratch_path
 from emberline.sources import tables
 
 
-class _Counts:
-    """Row counts taken while tables are written."""
-
-    def __init__(self) -> None:
-        self.seen: list[Observation] = []
-
-    def of(self, df: DataFrame, **rows: Column | bool) -> DataFrame:
-        """``df``, counting the rows for which each condition holds once it is written."""
-        self.seen.append(Observation())
-        return df.observe(self.seen[-1], *[F.count(F.when(c if isinstance(c, Column) else F.lit(c), 1)).alias(name)
-                                           for name, c in rows.items()])
-
-    def write(self, spark: SparkSession, out: str) -> None:
-        rows = [(name, n) for seen in self.seen for name, n in seen.get.items()]
-        spark.createDataFrame(rows, "name string, rows long").coalesce(1).write.parquet(f"{out}/counts")
+def _write_counts(out: str, *tables: tuple[DataFrame, dict[str, Column | bool]]) -> None:
+    """Write how many rows of each table meet each named condition; tables are stored ones, so this only reads columns."""
+    rows = []
+    for df, named in tables:
+        found = df.agg(*[F.count(F.when(c if isinstance(c, Column) else F.lit(c), 1)).alias(name) for name, c in named.items()])
+        rows += found.first().asDict().items()
+    df.sparkSession.createDataFrame(rows, "name string, rows long").coalesce(1).write.parquet(f"{out}/counts")
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -46,36 +37,33 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 def grid_weather(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the cell-day weather table; count readings, those without coordinates, and cell-days."""
-    out, counts = out or scratch_path(spark, "weather-cell-days"), _Counts()
-    placed = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-    readings = tables.station_readings(spark, folder).select("obs_time", "longitude", "latitude", *MEASURES)
-    cells = gridding.grid_weather_cell_day(counts.of(readings, readings=True, without_coordinates=~placed))
-    table = _stored(counts.of(cells, cell_days=True), f"{out}/table")
-    counts.write(spark, out)
+    out = out or scratch_path(spark, "weather-cell-days")
+    table = _stored(weather_cell_days(spark, folder), f"{out}/table")
+    _write_counts(out, (tables.station_readings(spark, folder), {
+        "readings": True, "without_coordinates": F.col("longitude").isNull() | F.col("latitude").isNull()}),
+        (table, {"cell_days": True}))
     return table
 
 
 def grid_fires(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the cell-day fire table and the rejected fire records with the reason; count records at each step."""
-    out, counts = out or scratch_path(spark, "fire-cell-days"), _Counts()
-    current = gridding.current_fire_reports(counts.of(tables.fire_reports(spark, folder), reports=True))
+    out = out or scratch_path(spark, "fire-cell-days")
+    reports = tables.fire_reports(spark, folder)
+    fires = cut_lineage(gridding.classify_fire_records(gridding.current_fire_reports(reports)))
     rejected = F.col("reject_reason").isNotNull()
-    fires = cut_lineage(counts.of(gridding.classify_fire_records(current), current_fires=True, rejected=rejected))
     _stored(fires.where(rejected).drop("date"), f"{out}/rejected")
-    table = _stored(counts.of(gridding.grid_fire_records(fires.where(~rejected)), cell_days=True), f"{out}/table")
-    counts.write(spark, out)
+    table = _stored(gridding.grid_fire_records(fires.where(~rejected)), f"{out}/table")
+    _write_counts(out, (reports, {"reports": True}), (fires, {"current_fires": True, "rejected": rejected}),
+                  (table, {"cell_days": True}))
     return table
 
 
 def join_weather_fires(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the cell-days that have both weather and a fire; count the rows of both inputs and of the result."""
-    out, counts = out or scratch_path(spark, "weather-fires"), _Counts()
-    weather = counts.of(weather_cell_days(spark, folder), weather_cell_days=True)
-    fires = counts.of(fire_cell_days(spark, folder), fire_cell_days=True)
-    # Joined fully, so that both inputs are read to their end and counted whatever the join's strategy.
-    both = gridding.join_weather_fires(weather, fires, "full").where("n_readings is not null and n_fires is not null")
-    table = _stored(counts.of(both, joined=True), f"{out}/table")
-    counts.write(spark, out)
+    out = out or scratch_path(spark, "weather-fires")
+    weather, fires = cut_lineage(weather_cell_days(spark, folder)), cut_lineage(fire_cell_days(spark, folder))
+    table = _stored(gridding.join_weather_fires(weather, fires), f"{out}/table")
+    _write_counts(out, (weather, {"weather_cell_days": True}), (fires, {"fire_cell_days": True}), (table, {"joined": True}))
     return table
 
 
@@ -84,12 +72,11 @@ def match_fires_to_weather(spark: SparkSession, folder: str, out: str | None = N
 
     The cell-day join loses every fire whose own cell did not report that day; this keeps them.
     """
-    out, counts = out or scratch_path(spark, "matched-fires"), _Counts()
-    matched = matching.match_fires_to_weather(gridding.usable_fire_records(tables.fire_reports(spark, folder)),
-                                              weather_cell_days(spark, folder))
-    found, own = F.col("distance_km").isNotNull(), matching.in_own_cell(matched)
-    table = _stored(counts.of(matched, own_cell=own, nearby=found & ~own, unmatched=~found), f"{out}/table")
-    counts.write(spark, out)
+    out = out or scratch_path(spark, "matched-fires")
+    fires = gridding.usable_fire_records(tables.fire_reports(spark, folder))
+    table = _stored(matching.match_fires_to_weather(fires, weather_cell_days(spark, folder)), f"{out}/table")
+    found, own = F.col("distance_km").isNotNull(), matching.in_own_cell()
+    _write_counts(out, (table, {"own_cell": own, "nearby": found & ~own, "unmatched": ~found}))
     return table
 
 
@@ -98,13 +85,13 @@ def build_detection_table(spark: SparkSession, folder: str, out: str | None = No
 
     Counts cell-days with and without a fire, and fire cell-days without weather, which add no row.
     """
-    out, counts = out or scratch_path(spark, "detection-table"), _Counts()
+    out = out or scratch_path(spark, "detection-table")
     weather = gridding.grid_weather_cell_day(tables.station_readings(spark, folder), more=history.wind_vector())
-    rows = matching.detection_rows(weather, fire_cell_days(spark, folder))
-    reported, fire = F.col("n_readings").isNotNull(), F.col("fire") == 1
-    rows = counts.of(rows, with_fire=reported & fire, without_fire=reported & ~fire, fire_without_weather=~reported)
-    table = _stored(rows.where(reported), f"{out}/table")
-    counts.write(spark, out)
+    fires = cut_lineage(fire_cell_days(spark, folder))
+    table = _stored(matching.detection_rows(weather, fires).where("n_readings is not null"), f"{out}/table")
+    fire = F.col("fire") == 1
+    unseen = fires.join(table.where(fire).select(*CELL_DAY_KEY), CELL_DAY_KEY, "left_anti")
+    _write_counts(out, (table, {"with_fire": fire, "without_fire": ~fire}), (unseen, {"fire_without_weather": True}))
     return table
 
 
