@@ -11,9 +11,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from emberline.functions.moments import corrected_skewness
 from emberline.operators.ordered import hash_rank
@@ -153,63 +152,17 @@ def assign_folds(df: DataFrame, keys: list[str], k: int = 5, label: str | None =
     return ranked.withColumn("fold", ((offset + F.col("__rank")) % k).cast("int")).drop("__rank")
 
 
-def _f_upper_tail(f: float, d1: float, d2: float) -> float | None:
-    """P(F > f) for the F distribution, via the regularised incomplete beta."""
-    if f is None or d1 <= 0 or d2 <= 0 or math.isnan(f):
-        return None
-    if f <= 0:
-        return 1.0
-    x = d2 / (d2 + d1 * f)
-    return _betainc(d2 / 2.0, d1 / 2.0, x)
-
-
-def _betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b) by Lentz's continued fraction."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x > (a + 1) / (a + b + 2):
-        return 1.0 - _betainc(b, a, 1 - x)
-    tiny = 1e-300
-    c, d = 1.0, 1.0 - (a + b) * x / (a + 1)
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        num = m * (b - m) * x / ((a + m2 - 1) * (a + m2))
-        d = 1.0 + num * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + num / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        num = -(a + m) * (a + b + m) * x / ((a + m2) * (a + m2 + 1))
-        d = 1.0 + num * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + num / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return front * h / a
-
-
-@F.pandas_udf(DoubleType())
-def f_upper_tail(f, d1, d2):
-    """Vectorised P(F > f); applied to one row per feature."""
-    import pandas as pd
-    return pd.Series([_f_upper_tail(a, b, c) if pd.notna(a) and pd.notna(b) and pd.notna(c) else None
-                      for a, b, c in zip(f, d1, d2)], dtype="float64")
+def f_upper_tail(spark: SparkSession, f: float, d1: float, d2: float) -> float:
+    """P(F > f) for the F distribution, from the incomplete beta function of Spark's maths library."""
+    return spark._jvm.org.apache.commons.math3.special.Beta.regularizedBeta(d2 / (d2 + d1 * f), d2 / 2, d1 / 2)
 
 
 def anova_scores(df: DataFrame, features: list[str], label: str = "label") -> DataFrame:
     """One-way ANOVA F and p-value of each feature across the classes of ``label``.
 
     Per (feature, class): count, mean and within-class sum of squares, from
-    one grouped aggregate of the unpivoted table; then one row per feature.
+    one grouped aggregate of the unpivoted table; then one row per feature,
+    whose p-value is found on the driver.
     """
     long = unpivot(df.where(F.col(label).isNotNull()), features, keep=[label]).where(F.col("value").isNotNull())
     per = long.groupBy("column_name", label).agg(
@@ -226,13 +179,13 @@ def anova_scores(df: DataFrame, features: list[str], label: str = "label") -> Da
     fval = F.when(ok, (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw") / (F.col("N") - F.col("k"))))
     scored = s.select("column_name", fval.alias("f_score"), (F.col("k") - 1).cast("double").alias("d1"),
                       (F.col("N") - F.col("k")).cast("double").alias("d2"), F.col("N").alias("n"))
-    names = df.sparkSession.createDataFrame([(c, i + 1) for i, c in enumerate(features)],
-                                            "feature string, position int")
-    return (names.join(scored, names["feature"] == scored["column_name"], "left")
-            .select("feature", "f_score",
-                    F.when(F.col("f_score").isNotNull(), f_upper_tail("f_score", "d1", "d2")).alias("p_value"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "position")
-            .orderBy("position").drop("position"))
+    found = {r["column_name"]: r for r in scored.collect()}
+    rows = []
+    for c in features:
+        r = found.get(c)
+        f = r and r["f_score"]
+        rows.append((c, f, None if f is None else f_upper_tail(df.sparkSession, f, r["d1"], r["d2"]), r["n"] if r else 0))
+    return df.sparkSession.createDataFrame(rows, "feature string, f_score double, p_value double, n long")
 
 
 def select_k_best(scores: DataFrame, k: int | None = None, cap: int = 40) -> DataFrame:
