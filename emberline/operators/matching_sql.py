@@ -31,3 +31,20 @@ SELECT w.*, h.temp_range, h.wind_u, h.wind_v, h.precip_30d, h.days_since_rain, y
          AS days_to_next_fire
 FROM w JOIN h USING (date, cell_x, cell_y) LEFT JOIN f USING (date, cell_x, cell_y)
 """
+
+_FEATURES = [*MEASURES, "temp_range", "wind_u", "wind_v", "precip_30d", "days_since_rain"]
+
+
+def _contrast(feature: str) -> str:
+    return f"""
+SELECT '{feature}' AS feature, count(*) AS fire_days, avg(v) AS mean_fire, avg(usual) AS mean_control, avg(d) AS mean_difference,
+       avg(CASE WHEN d > 0 THEN 1.0 ELSE 0.0 END) AS share_higher,
+       CASE WHEN stddev_samp(d) >= 1e-9 THEN avg(d) / stddev_samp(d) END AS effect
+FROM (SELECT v, usual, CASE WHEN abs(v - usual) < 1e-9 THEN 0 ELSE v - usual END AS d FROM (
+  SELECT f.{feature} AS v, (SELECT avg(c.{feature}) FROM days c WHERE c.fire = 0 AND c.cell_x = f.cell_x
+                            AND c.cell_y = f.cell_y AND c.month = f.month) AS usual
+  FROM days f WHERE f.fire = 1) WHERE v IS NOT NULL AND usual IS NOT NULL)"""
+
+
+# Fire days against the fire-free days of the same cell and calendar month.
+CONTRAST_FIRE_DAYS_SQL = f"WITH days AS MATERIALIZED ({DETECTION_TABLE_SQL})" + " UNION ALL ".join(map(_contrast, _FEATURES))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators import columns, exports, gridding, history, impute, matching
+from emberline.operators import columns, contrast, exports, gridding, history, impute, matching
 from emberline.plans.tables import fire_cell_days, weather_cell_days
 from emberline.schema import CELL_DAY_KEY, MEASURES
 from emberline.session import cut_lineage, scratch_path
@@ -95,6 +95,11 @@ def build_detection_table(spark: SparkSession, folder: str, out: str | None = No
     return table
 
 
+def contrast_fire_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Which weather sets fire days apart from fire-free days of the same cell and month, per feature."""
+    return contrast.contrast_fire_days(build_detection_table(spark, folder))
+
+
 def ingest_weather_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the readings parsed from the export lines, the lines left out, and data rows per file and in total.
 

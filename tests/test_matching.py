@@ -7,9 +7,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from emberline.functions.grid import great_circle_km
-from emberline.operators import impute_sql, matching, stations_sql
+from emberline.operators import contrast, impute_sql, matching, matching_sql, stations_sql
 from emberline.operators.nearest_days import nearest_mean
-from emberline.plans import gaps, ingest
+from emberline.plans import gaps, ingest, written
 from emberline.schema import MEASURES
 from tests.oracle import assert_matches
 
@@ -64,3 +64,19 @@ def test_nearest_days_match_sql(spark, sf001):
 def test_feed_audit_matches_sql(spark, data_root, sf001):
     for folder in (sf001, os.path.join(data_root, "sf0.01")):
         assert_matches(ingest.audit_station_feed(spark, folder), folder, stations_sql.AUDIT_STATION_FEED_SQL)
+
+
+def test_contrast_of_fire_days_matches_sql(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    assert_matches(written.contrast_fire_days(spark, folder), folder, matching_sql.CONTRAST_FIRE_DAYS_SQL, rel=2e-6)
+
+
+def test_fire_days_are_compared_with_their_own_cell_and_month(spark):
+    rows = [(1, 7, 1, 30.0), (1, 7, 0, 20.0), (1, 7, 0, 22.0), (1, 8, 0, 99.0), (2, 7, 1, 25.0), (2, 7, 0, 24.0),
+            (3, 7, 1, 50.0), (1, 7, 1, None)]
+    days = spark.createDataFrame(rows, "cell_x long, month int, fire int, air_temp double").withColumn("cell_y", F.lit(0))
+    r = contrast.contrast_fire_days(days, ["air_temp"]).first()
+    assert (r.fire_days, r.mean_fire, r.mean_control, r.mean_difference, r.share_higher) == (2, 27.5, 22.5, 5.0, 1.0)
+    assert abs(r.effect - 5 / 32 ** 0.5) < 1e-12
+    none = contrast.contrast_fire_days(days.where("fire = 0"), ["air_temp"]).first()
+    assert none.fire_days == 0 and none[2:] == (None,) * 5
