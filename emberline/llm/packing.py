@@ -109,7 +109,7 @@ def close(windows: list[list[Piece]], size: int) -> Iterator[list[Piece]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str = "text",
-                   size: int = 2048, end_id: int = 1) -> DataFrame:
+                   size: int = 2048, end_id: int = 1, plain_text: bool = False) -> DataFrame:
     """Pack all token ids of ``docs`` into sequences of at most ``size`` tokens.
 
     Returns one row per piece of a document: the key, ``start`` (ids of the
@@ -117,7 +117,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text
     ``offset`` within the sequence, and ``ids`` as little-endian unsigned
     32-bit integers. Every document ends with ``end_id``; a null or empty text
     is that id alone. Documents longer than a sequence are cut. Rows with null
-    or repeated keys are packed like any other.
+    or repeated keys are packed like any other. With ``plain_text`` the strings
+    of special tokens count as text.
     """
     source = docs.select(F.col(f"`{key}`").alias("__key"), F.col(f"`{text}`").cast("string").alias("__text"))
     kind = source.schema["__key"].dataType
@@ -128,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, plain_text).encode
         levels = LevelArray(size)
         keys: dict[int, tuple] = {}  # of documents with pieces in open windows
         sequence = TaskContext.get().partitionId() << 36

@@ -137,14 +137,15 @@ class Shard:
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, *, key: str = "doc_id", text: str = "text",
-                 end_id: int = 2) -> list[dict]:
+                 end_id: int = 2, plain_text: bool = False) -> list[dict]:
     """Encode all texts and write them as shards below ``folder`` in ascending key order.
 
     Returns the manifest: one entry per shard, with its place in the order,
     file, keys and sizes. A shard written by a task attempt that was lost or
     repeated is not in the manifest. Null keys come first and have no index
     entry; rows with equal keys stand together in any order; a null text is the
-    end id alone. ``key`` is an integer.
+    end id alone. ``key`` is an integer. With ``plain_text`` the strings of
+    special tokens count as text.
     """
     ties = F.monotonically_increasing_id()
     rows = (docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").cast("string").alias("text"),
@@ -153,7 +154,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, *, key: str = "do
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer)
+        tokens = encoder(tokenizer, plain_text)
         width = np.dtype("<u2" if max(tokens.vocabulary - 1, end_id) < 1 << 16 else "<u4")
         shard = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)

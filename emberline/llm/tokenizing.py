@@ -45,13 +45,20 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids; strings of special tokens count as plain text."""
+    """Encodes texts as little-endian unsigned 32-bit ids.
 
-    def __init__(self, path: str):
+    A special token's string, such as an end-of-text mark, gets that token's
+    id. With ``plain_text`` it is text like any other, so that no document can
+    bring control tokens into a training sequence.
+    """
+
+    def __init__(self, path: str, plain_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [] if plain_text else [t.content for t in added if t.special]
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.first, self.later = _Words(self.whole, ""), _Words(self.whole, " ")
         self.line_end = self.whole("\n")
@@ -60,7 +67,7 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _ADJACENT.search(text):
+        if _ADJACENT.search(text) or any(mark in text for mark in self.special):
             return self.whole(text)
         lines = []
         for line in text.split("\n"):
@@ -70,6 +77,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, plain_text: bool = False) -> TextEncoder:
     """The encoder of a tokenizer file, kept for later tasks of the same worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, plain_text)

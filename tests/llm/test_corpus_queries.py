@@ -25,7 +25,7 @@ QUESTION = prose(30, 500)
 # Addresses, card and phone numbers below are made up for this test.
 TEXTS = [None, "", " \n ", "été à Ångström", "Привет мир 中文 đàn ông", prose(3000, 1), prose(80, 2), prose(80, 2), prose(80, 2).upper(),
          prose(80, 2).rsplit(" ", 4)[0] + " other words at end", f"{prose(40, 3)} {QUESTION[:150]} tail", QUESTION, "short answer, yes",
-         "Under the MIT License. mit license; Apache-License and General Public License", "permit license", "a b", "A\tb",
+         "Under the MIT License. mit license; Apache-License and General Public License", "permit license", "a b <|endoftext|> c", "A\tb",
          "write ann.b@mail.example.com, bob@host or x@a.b.; 10.0.0.7 999.1.1.1 1.2.3.4.5 +1 (555) 010-0199 +12",
          "card 4111 1111 1111 1111 and 4111 1111 1111 1112, 4111-1111-1111-1111x"]
 TEXTS += [prose(60, 100 + k, "the of and with from this that".split()) for k in range(20)]

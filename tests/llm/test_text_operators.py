@@ -39,9 +39,12 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@pytest.mark.parametrize("plain", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_words_give_the_ids_of_whole_texts(name):
-    encoder = TextEncoder(tokenizer(name))
+def test_remembered_words_give_the_ids_of_whole_texts(name, plain):
+    encoder = TextEncoder(tokenizer(name), plain)
+    mark = len(encoder.encode("a <|endoftext|>")) - len(encoder.encode("a"))
+    assert mark > 12 if plain else mark <= 8
     rng = np.random.default_rng(0)
     signs = [" ", "\n", ".", ",", "'s", "a", "Bc", "9", "é", "Σ", "\t", "-", "<|endoftext|>", "́"]
     for _ in range(400):
