@@ -43,7 +43,7 @@ def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), plain_text=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
