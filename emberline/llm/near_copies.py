@@ -9,8 +9,9 @@
    whose bitmaps differ too much are dropped.
 3. Full shingle sets confirm the others: first each node with its most similar
    candidate, then all pairs that would still join two groups. Bands that many
-   texts share are searched again for such pairs: bitmap by bitmap or, in very
-   large bands, among the texts that share one of their rarest shingles.
+   texts share are searched again for links between groups: by longer bitmaps
+   and full sets within the band or, in very large bands, among the texts that
+   share one of their rarest shingles.
 4. Confirmed links are united into components.
 """
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,14 @@ WORDS = 5
 BANDS, ROWS = 32, 3
 SAMPLES = BANDS * ROWS
 BITS = 512
+#: A set's long bitmap folds one sample from each of so many ranges of hashes.
+RANGES, LONG_BITS = 1024, 2048
 #: In a band shared by more texts than this, a text is compared with the first of them and its neighbours only.
 NEAR, FAR = 15, 4
 #: Nodes of a very large band, or with the same shingle, that are handled together.
 PART = 4096
+#: Shingles of a band's nodes that one task compares with as many others.
+TOGETHER = 4 << 20
 #: Counts of shingles are kept for so many values of their lowest bits.
 SLOTS = 1 << 18
 #: Bitmaps may show a similarity lower by this much than the true one: five standard deviations at 0.75.
@@ -129,14 +134,36 @@ def _sketch(samples: np.ndarray) -> np.ndarray:
     return np.packbits(odd.reshape(n, BITS), axis=1).view(np.int64)
 
 
-_SIGNATURE = pa.struct([("n", pa.int64()), ("id", pa.binary()), ("bands", pa.list_(pa.int64())),
-                        ("sketch", pa.list_(pa.int64()))])
-_SIGNATURE_TYPE = "struct<n:long,id:binary,bands:array<long>,sketch:array<long>>"
+def _long_sketch(hashes: np.ndarray) -> bytes:
+    """A longer parity bitmap of one set of sorted hashes, from the smallest hash in each of ``RANGES`` ranges."""
+    place = hashes // np.uint64((1 << 64) // RANGES)
+    samples = hashes[np.append(True, place[1:] != place[:-1])]
+    odd = np.bincount((_mixed(samples) % np.uint64(LONG_BITS)).astype(np.int64), minlength=LONG_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def long_bits_allowed(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
+    """In how many bits the long bitmaps of sets of ``x`` and ``y`` shingles may differ at similarity ``least``.
+
+    The mean plus five standard deviations. A range whose smallest hashes
+    differ flips two bits, or one if only one of the sets has a hash there.
+    """
+    union = (x + y) / (1 + least)
+    filled = -np.expm1(-union / RANGES)
+    differ = RANGES * filled * (1 - least) * (1 - np.expm1(-(x + y) / 2 / RANGES))
+    fresh = np.exp(-2 * differ / LONG_BITS)  # the share of flips that meet no other one
+    spread = 4 * RANGES * (filled * fresh) ** 2 * least * (1 - least) + differ ** 2 / LONG_BITS
+    return LONG_BITS / 2 * (1 - fresh) + 5 * np.sqrt(spread) + 1
+
+
+_SIGNATURE = pa.struct([("n", pa.int64()), ("id", pa.binary()), ("long_sketch", pa.binary()),
+                        ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+_SIGNATURE_TYPE = "struct<n:long,id:binary,long_sketch:binary,bands:array<long>,sketch:array<long>>"
 
 
 def _signatures(column: pa.Array) -> pa.Array:
-    """Per text: number of distinct shingles, an id of the set, band keys and parity bitmap (null without words)."""
-    sizes, ids, bands, sketches = [], [], [], []
+    """Per text: number of distinct shingles, an id of the set, band keys and parity bitmaps (null without words)."""
+    sizes, ids, long_sketches, bands, sketches = [], [], [], [], []
     for data, edges in _texts(column):
         hashes, counts = shingle_hashes(data, edges)
         ends = np.cumsum(counts)
@@ -144,6 +171,7 @@ def _signatures(column: pa.Array) -> pa.Array:
             own = np.unique(hashes[a:b])
             sizes.append(len(own))
             ids.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
+            long_sketches.append(_long_sketch(own) if len(own) else None)
         some = np.flatnonzero(counts)
         samples = np.empty((SAMPLES, len(some)), dtype=np.uint64)
         buffer = np.empty_like(hashes)
@@ -160,7 +188,7 @@ def _signatures(column: pa.Array) -> pa.Array:
         bands += [*band]
         sketches += [*sketch]
     return pa.StructArray.from_arrays(
-        [pa.array(sizes, type=pa.int64()), pa.array(ids, type=pa.binary()),
+        [pa.array(sizes, type=pa.int64()), pa.array(ids, type=pa.binary()), pa.array(long_sketches, type=pa.binary()),
          pa.array(bands, type=pa.list_(pa.int64())), pa.array(sketches, type=pa.list_(pa.int64()))],
         fields=list(_SIGNATURE))
 
@@ -199,28 +227,30 @@ def band_members(nodes: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b, bits), a < b, that share a band and whose bitmaps differ in few bits.
+    """Pairs (a, b, bits, small), a < b, that share a band and whose bitmaps differ in few bits.
 
-    A band shared by up to ``NEAR`` + 1 nodes gives all pairs. In a larger one
+    A band shared by up to ``NEAR`` + 1 nodes gives all pairs, marked as ``small``. In a larger one
     each node meets its ``FAR`` neighbours in an order that puts nodes agreeing
     on the next band side by side, and the node drawn for the band: large
-    groups are mostly alike throughout. ``pairs_apart`` and
+    groups are mostly alike throughout. ``links_apart`` and
     ``pairs_by_shingle`` find what this leaves.
     """
     sketched = members.join(nodes.select("node", "sketch"), "node")
     window = Window.partitionBy("band", "part").orderBy("next", _turned("node")).rowsBetween(-NEAR, -1)
     near = sketched.withColumn("before", F.collect_list(F.struct("node", "sketch")).over(window))
     last = F.slice("before", F.greatest(F.lit(1), F.size("before") - FAR + 1), F.lit(FAR))
-    pairs = near.select("node", "sketch", F.explode(F.when(F.col("n") > NEAR + 1, last).otherwise(F.col("before")))
+    small = F.col("n") <= NEAR + 1
+    pairs = near.select("node", "sketch", small.alias("small"), F.explode(F.when(small, F.col("before")).otherwise(last))
                         .alias("other")) \
-        .select("node", "sketch", F.col("other.node").alias("other"), F.col("other.sketch").alias("other_sketch"))
+        .select("node", "sketch", "small", F.col("other.node").alias("other"), F.col("other.sketch").alias("other_sketch"))
     stars = sketched.where((F.col("n") > NEAR + 1) & (F.col("first") != F.col("node"))) \
         .select("node", "sketch", "first").distinct() \
         .join(nodes.select(F.col("node").alias("first"), F.col("sketch").alias("other_sketch")), "first") \
-        .select("node", "sketch", F.col("first").alias("other"), "other_sketch")
-    return (pairs.unionByName(stars).withColumn("bits", _bits_between("sketch", "other_sketch")).where(F.col("bits") <= _differing_bits(least))
+        .select("node", "sketch", F.lit(False).alias("small"), F.col("first").alias("other"), "other_sketch")
+    return (pairs.unionByName(stars).withColumn("bits", _bits_between("sketch", "other_sketch"))
+            .where(F.col("bits") <= _differing_bits(least))
             .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-            .agg(F.min("bits").alias("bits")))
+            .agg(F.min("bits").alias("bits"), F.max("small").alias("small")))
 
 
 def _bits_between(x: str, y: str) -> Column:
@@ -231,34 +261,56 @@ def _bits_between(x: str, y: str) -> Column:
     return differ
 
 
-def pairs_apart(members: DataFrame, own: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) in bands of up to ``PART`` nodes that belong to different groups so far and whose bitmaps are near.
+def links_between_groups(part: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that unite the groups of a band's nodes, each confirmed on full sets.
 
-    ``own`` has every node's bitmap and group. A band compares the bitmaps of
-    all nodes outside its largest group with all others; only pairs that pass
-    are returned.
+    Every node outside the largest group meets all nodes of other groups whose
+    long bitmaps are near, the nearest first. Groups united by a link count as
+    one from then on, so there are fewer links than groups.
+    """
+    node, group, n, dealt = (part[c].to_numpy() for c in ("node", "component", "n", "dealt"))
+    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in part["shingles"]]
+    sketch = np.frombuffer(b"".join(part["long_sketch"].to_pylist()), dtype=np.uint64).reshape(len(node), -1)
+    _, label, sizes = np.unique(group, return_inverse=True, return_counts=True)
+    once = part["i"][0] == part["j"][0]
+    links = []
+    for x in np.flatnonzero(label != sizes.argmax()):
+        differ = np.bitwise_count(sketch[x] ^ sketch).sum(1, dtype=np.int64)
+        left = np.flatnonzero((label != label[x]) & (differ <= long_bits_allowed(n[x], n, percent / 100))
+                              & (once | (dealt != dealt[x])))
+        left, step = left[np.argsort(differ[left], kind="stable")], 1
+        while len(left):
+            some, left = left[:step], left[step:]
+            other = np.concatenate([sets[y] for y in some])
+            found = sets[x][np.minimum(np.searchsorted(sets[x], other), n[x] - 1)] == other
+            common = np.add.reduceat(found.astype(np.int64), np.cumsum(n[some]) - n[some])
+            for y in some[100 * common >= percent * (n[x] + n[some] - common)]:
+                if label[y] != label[x]:
+                    links.append((node[x], node[y]))
+                    label[label == label[y]] = label[x]
+            left, step = left[label[left] != label[x]], 4 * step
+    pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def links_apart(members: DataFrame, own: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Confirmed links (a, b) that unite different groups in bands of up to ``PART`` nodes.
+
+    ``own`` has every node's set size, long bitmap and group. A band is dealt
+    into parts of about ``TOGETHER`` shingles, and every part meets every
+    other, so memory stays bounded when the texts are long.
     """
-    large = stored(members.where((F.col("n") > NEAR + 1) & (F.col("n") <= PART)).select("band", "node").join(own, "node"),
-                   "large-bands")
-    mixed = stored(large.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                   .where("x <> y").select("band"), "mixed-bands")
-    bits = _differing_bits(least)
-
-    def run(part: pa.Table) -> pa.Table:
-        node, group = part["node"].to_numpy(), part["component"].to_numpy()
-        sketch = part["sketch"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        names, at, sizes = np.unique(group, return_inverse=True, return_counts=True)
-        outside = np.flatnonzero(at != sizes.argmax())
-        found = [np.zeros((0, 2), dtype=np.int64)]
-        for k in range(0, len(outside), 64):
-            rows = outside[k:k + 64]
-            differ = np.bitwise_count(sketch[rows, None] ^ sketch[None]).sum(2, dtype=np.int64)
-            x, y = np.nonzero((differ <= bits) & (group[rows, None] != group[None]))
-            found.append(np.sort(np.stack([node[rows[x]], node[y]], 1), axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return large.join(mixed, "band").groupBy("band").applyInArrow(run, "a long, b long").distinct()
+    large = stored(members.where((F.col("n") > NEAR + 1) & (F.col("n") <= PART)).select("band", "node")
+                   .join(own.select("node", "component", "n"), "node"), "large-bands")
+    mixed = large.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                      F.ceil(F.sum("n") / TOGETHER).alias("parts")).where("x <> y")
+    rows = stored(large.join(mixed, "band").select("band", "node", "component", "n", "parts"), "mixed-bands")
+    sets = sets_of(rows.select("node").distinct()).join(own.select("node", "long_sketch"), "node")
+    dealt = rows.withColumn("dealt", F.pmod(F.xxhash64("node", "band"), "parts")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))) \
+        .withColumn("i", F.least("dealt", "other")).withColumn("j", F.greatest("dealt", "other"))
+    return stored(dealt.join(sets, "node").groupBy("band", "i", "j")
+                  .applyInArrow(lambda part: links_between_groups(part, percent), "a long, b long"), "links-apart")
 
 
 def wide_nodes(members: DataFrame, own: DataFrame) -> DataFrame:
@@ -311,7 +363,7 @@ def pairs_by_shingle(sets: DataFrame, own: DataFrame, percent: int, least: float
     many nodes share takes several tasks. The first shingle that two sets share
     tells how much they can have in common: what follows it in the shorter one.
     """
-    rare = stored(rarest_shingles(sets, percent).join(own, "node"), "rare-shingles")
+    rare = stored(rarest_shingles(sets, percent).join(own.select("node", "component", "sketch"), "node"), "rare-shingles")
     groups = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     mixed = stored(groups.groupBy("shingle").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"))
                    .where("n > most.n")
@@ -370,7 +422,7 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
     sets = stored(rows.where("id is not null").groupBy("id")
                   .agg(F.min("row").alias("node"), F.count("*").alias("copies")), "shingle-sets")
     nodes = stored(rows.join(sets.select(F.col("node").alias("row")), "row", "left_semi")
-                   .select(F.col("row").alias("node"), "key", "text_hash", "bands", "sketch"), "nodes")
+                   .select(F.col("row").alias("node"), "key", "text_hash", "n", "bands", "sketch", "long_sketch"), "nodes")
     members = band_members(nodes)
     least = percent / 100 - MARGIN
     pairs = stored(candidate_pairs(members, nodes, least), "candidates")
@@ -389,18 +441,18 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
     links = confirmed(best, sets_of(ends(best)), percent)
     groups = components(links)
     own = stored(nodes.join(groups, "node", "left")
-                 .select("node", "sketch", F.coalesce("component", "node").alias("component")), "node-groups")
-    more = pairs_apart(members, own, least)
+                 .select("node", "n", "sketch", "long_sketch", F.coalesce("component", "node").alias("component")),
+                 "node-groups")
+    links = links.unionByName(links_apart(members, own, sets_of, percent))
+    more = pairs.where("small").select("a", "b")  # of larger bands, all links that matter are known now
     wide = wide_nodes(members, own)
     if not wide.isEmpty():
-        more = more.unionByName(pairs_by_shingle(sets_of(wide), own, percent, least))
+        more = more.unionByName(pairs_by_shingle(sets_of(wide), own, percent, least)).distinct()
     a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-    apart = stored(pairs.select("a", "b").unionByName(more).distinct()
-                   .join(a, "a", "left").join(b, "b", "left")
+    apart = stored(more.join(a, "a", "left").join(b, "b", "left")
                    .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
                    .join(best, ["a", "b"], "left_anti"), "pairs-apart")
-    if not apart.isEmpty():
-        groups = components(links.unionByName(confirmed(apart, sets_of(ends(apart)), percent)))
+    groups = components(links.unionByName(confirmed(apart, sets_of(ends(apart)), percent)))
 
     # Sets with several rows or links get their group's first document; all others are their own.
     several = stored(sets.join(groups, "node", "left").where("copies > 1 or component is not null")

@@ -169,8 +169,11 @@ def test_near_copies_group_by_shingle_overlap(spark, odd):
     assert left.where("doc_id = 4").count() == 2 and left.where("doc_id in (20, 21)").count() == 1
 
 
-def test_near_copies_are_found_among_many_pages_with_one_common_text(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "PART", 2)  # bands of 60 pages are very large ones here
+@pytest.mark.parametrize(("name", "value"), [
+    ("PART", 2),            # bands of 60 pages are very large ones here
+    ("TOGETHER", 2_000)])   # or are compared in several tasks
+def test_near_copies_are_found_among_many_pages_with_one_common_text(spark, monkeypatch, name, value):
+    monkeypatch.setattr(near_copies, name, value)
     rows = []
     for site in range(8):
         common = prose(104, 100 + site)
