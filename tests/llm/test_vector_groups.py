@@ -1,11 +1,16 @@
 """Groups of near-duplicate vectors, against all cosines of a small made-up table."""
 
 import numpy as np
+import pytest
 
-from emberline.llm.vector_groups import group_vectors, links_found
+from emberline.llm import vector_groups
+from emberline.llm.vector_graph import VectorGraph
+from emberline.llm.vector_groups import WIDEST, audited_beam, group_vectors, links_found
 
 
-def test_links_and_components_match_exact_cosines(spark):
+@pytest.mark.parametrize("part", [2_048, 20])  # the largest group has 61 members
+def test_links_and_components_match_exact_cosines(spark, monkeypatch, part):
+    monkeypatch.setattr(vector_groups, "PART", part)
     rng = np.random.default_rng(8)
     x = rng.normal(size=(600, 16))
     x[100:160] = x[5] + 0.1 * rng.normal(size=(60, 16))
@@ -17,8 +22,7 @@ def test_links_and_components_match_exact_cosines(spark):
     rows = [(k, v.tolist()) for k, v in enumerate(x)] + odd
     got = {r.vec_id: r for r in group_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert len(got) == len(rows)
-    found = sum(got[k].n_links for k in range(600))
-    assert 0.98 * links.sum() <= found <= links.sum()
+    assert [got[k].n_links for k in range(600)] == links.sum(1).tolist()
     assert all(got[k].component == 299 and got[k].n_links >= 10 for k in range(299, 310))
     assert {(got[k].n_links, got[k].component == k, got[k].kept) for k, _ in odd} == {(0, True, True)}
 
@@ -45,5 +49,11 @@ def test_search_widens_though_no_audited_vector_has_a_link():
     assert (query.tolist(), node.tolist()) == ([1], [501])
 
 
+def test_unlike_vectors_are_searched_through_the_graph():
+    x = np.random.default_rng(4).normal(size=(5000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    assert audited_beam(VectorGraph.build(x), x, 0.95) <= WIDEST
+
+
 def test_no_vectors(spark):
     assert group_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
