@@ -1,3 +1,5 @@
+from itertools import permutations
+
 import pytest
 
 from emberline.sources.csv_files import coerce_numeric, malformed_csv_lines, read_csv_folder
@@ -63,3 +65,16 @@ def test_byte_order_mark_and_quoted_line_breaks(spark, tmp_path):
     assert sorted(tuple(r) for r in df.collect()) == [(1.0, "é", 2.5), (2.0, "\ufeffx", 3.0), (4.0, 'he said "so"', 5.0)]
     bad = malformed_csv_lines(spark, str(tmp_path / "*.csv")).collect()
     assert sorted((r["line"], r["reason"]) for r in bad) == [(half, "a quoted value with a line break") for half in ('3,"x', 'y",4')]
+
+
+def test_plan_does_not_grow_with_the_number_of_headers(spark, tmp_path):
+    # Made-up export files: every order of three columns, in files whose names hold a blank and a percent sign.
+    orders = list(permutations(["id", "temp", "rain"]))
+    for k, order in enumerate(orders):
+        row = {"id": str(k), "temp": f"{k}.5", "rain": "-"}
+        _write(tmp_path / f"export %20 {k}.csv", [",".join(order), ",".join(row[c] for c in order)])
+    df = read_csv_folder(spark, str(tmp_path / "*.csv"))
+    assert df.columns == ["id", "temp", "rain", "file_path"]
+    assert sorted(tuple(r)[:3] for r in df.collect()) == [(str(k), f"{k}.5", None) for k in range(len(orders))]
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("Relation [value")
+    assert scans == 1
