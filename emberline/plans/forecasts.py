@@ -13,7 +13,7 @@ from emberline.operators.history import HISTORY
 from emberline.plans.features import labelled
 from emberline.plans.written import build_detection_table
 from emberline.schema import CELL_DAY_KEY, MEASURES
-from emberline.session import cut_lineage, right_size, scratch_path
+from emberline.session import cut_lineage, scratch_path, store_right_sized
 
 RISK_FEATURES = ["longitude", "latitude", "day_of_year", *MEASURES, *HISTORY]
 BACKTEST = ("test_year int, train_rows long, train_positives long, test_rows long, test_positives long, "
@@ -93,4 +93,4 @@ def backtest(rows: DataFrame, features: list[str], keys: list[str]) -> DataFrame
 def backtest_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The fire-size classifier fitted on all earlier years and tested on the next, for every year."""
     rows = labelled(spark, folder).where(F.col("label").isNotNull()).withColumn("year", F.year("date"))
-    return backtest(cut_lineage(right_size(rows)), MEASURES, CELL_DAY_KEY)
+    return backtest(store_right_sized(rows), MEASURES, CELL_DAY_KEY)
