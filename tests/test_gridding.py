@@ -54,3 +54,16 @@ def test_join_audit_counts_repeated_and_null_keys(spark):
     r = join_audit(left, right, ["k"]).first().asDict()
     assert r == {"left_rows": 4, "right_rows": 5, "left_keys": 3, "right_keys": 3, "matched_keys": 1,
                  "result_rows": left.join(right, "k").count()}
+
+
+def test_readings_far_from_fires_are_left_out_before_averaging(spark):
+    readings = spark.range(0, 4000, 1, 4).selectExpr(
+        "id", "timestamp_ntz '2020-01-01 13:00:00' + make_interval(0, 0, 0, int(id div 2)) as obs_time",
+        "-120.04 as longitude", "if(id = 7, null, 50.01) as latitude")
+    reports = spark.createDataFrame([("2020-01-03", -120.0, 50.0), ("2020/02/01 ", -120.0, 50.04), ("2020-01-09", -121.0, 50.0),
+                                     ("unknown", -120.0, 50.0), (None, None, None)],
+                                    "ignition_date string, longitude double, latitude double")
+    near = gridding.readings_near_fires(readings, reports)
+    assert near.columns == readings.columns
+    kept = {r["id"] for r in near.collect()}
+    assert {4, 5, 62, 63} <= kept and len(kept) < 20
