@@ -4,12 +4,14 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from emberline.ml import train, trees, tune
 from emberline.ml.kernel import Nystroem, kernel_matrix
+from emberline.ml.stages import MedianImputer
 from emberline.operators.iterative import impute_iterative
 
 
@@ -140,3 +142,24 @@ def test_early_stopping_waits_for_patience():
     losses = [1.0, 0.8, 0.7, 0.71, 0.69] + [0.7] * 25
     assert tune.early_stopping(losses, patience=20) == (5, 25)
     assert tune.early_stopping([3.0, 2.0, 1.0], patience=20) == (3, 3)
+
+
+def test_grid_search_prepares_each_fold_once_and_scores_like_a_cross_validator(spark, monkeypatch):
+    rnd = random.Random(4)
+    rows = [(i % 2, x, None if i % 9 == 0 else rnd.gauss(0, 3), int(x + rnd.gauss(0, 1) > 0))
+            for i in range(120) for x in [rnd.gauss(0, 1)]]
+    df = spark.createDataFrame(rows, "fold int, x double, z double, label int").coalesce(1).cache()
+    lr = train.logistic_estimator(60, max_iter=20)
+    grid = tune.logistic_grid(lr, 60, Cs=(0.01, 1.0))
+    pipeline = Pipeline(stages=train.preprocessing(["x", "z"]) + [lr])
+    plain = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=tune.f1_positive(), foldCol="fold",
+                           numFolds=2, parallelism=4).fit(df)
+    fits = []
+    fit = MedianImputer._fit
+    monkeypatch.setattr(MedianImputer, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    best, table = tune.grid_search(df, pipeline, grid, tune.f1_positive(), folds=2)
+    assert len(fits) == 3  # one per fold, and one for the best model
+    got = {r["candidate"]: (r["mean_score"], r["std_score"]) for r in table.collect()}
+    for i in range(len(grid)):
+        assert got[i] == pytest.approx((plain.avgMetrics[i], plain.stdMetrics[i]))
+    assert best.stages[-1].coefficients.toArray() == pytest.approx(plain.bestModel.stages[-1].coefficients.toArray())
