@@ -123,6 +123,19 @@ def test_revised_fires_leave_their_old_cell_day(spark, data_root):
     assert dates() == []
 
 
+def test_readings_do_not_read_the_reports_again(spark, sf001, monkeypatch):
+    readings, reports = station_readings(spark, sf001), fire_reports(spark, sf001)
+    table = FireWeatherTable(spark, _fresh("table"))
+    table.add_reports(spark, "", reports, 0)
+    read = []
+    whole = batches.read_batches
+    monkeypatch.setattr(batches, "read_batches", lambda spark, path, *more, **named: read.append(path) or whole(
+        spark, path, *more, **named))
+    table.add_readings(spark, "", readings, 0)
+    assert read == [table.weather]
+    assert_matches(table.current(), sf001, gridding_sql.JOINED_SQL)
+
+
 def test_two_streams_give_the_joined_table_across_a_restart(spark, sf001):
     readings, reports = station_readings(spark, sf001), fire_reports(spark, sf001)
     landing, root, ckpt = _fresh("landing"), _fresh("table"), _fresh("ckpt")
