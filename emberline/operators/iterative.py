@@ -9,8 +9,11 @@ under ``tol`` times the largest absolute known value.
 
 Each fit is a distributed ``RandomForestRegressor`` over the whole table;
 only the forest (bounded by ``trees`` and ``max_depth``) reaches the driver.
-Each column step is cached, and each round is materialised by ``materialize``
-(a reliable checkpoint in jobs), so lineage stays one round long.
+Each column step is cached with the feature vectors that the next fit reads
+several times. The table is rewritten once per column and round, so it holds
+little else: what is not imputed stays packed in one column. Each round is
+materialised by ``materialize`` (a reliable checkpoint in jobs), so lineage
+stays one round long.
 """
 
 from __future__ import annotations
@@ -23,10 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _missing_flag(c: str) -> str:
-    return f"__missing_{c}"
-
-
 def impute_iterative(df: DataFrame, cols: list[str], rounds: int = 10, trees: int = 10,
                      max_depth: int = 8, tol: float = 1e-3, seed: int = 42,
                      materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -46,34 +45,36 @@ def impute_iterative(df: DataFrame, cols: list[str], rounds: int = 10, trees: in
     if not gappy or len(usable) < 2:
         return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(stats[f"m_{c}"]))
                                for c in usable}) if gappy else df
-    order = df.columns
     threshold = tol * (stats["__scale"] or 0.0)
     keep = materialize or (lambda d: d.cache())
-    cur = keep(df.withColumns({_missing_flag(c): F.col(c).isNull() for c in gappy})
-               .withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(stats[f"m_{c}"])) for c in usable}))
+    rest = [c for c in df.columns if c not in usable]
+
+    def with_features(table: DataFrame, i: int) -> DataFrame:
+        """``table`` with the features that predict the ``i``-th gappy column, counted in a circle."""
+        target = gappy[i % len(gappy)]
+        return VectorAssembler(inputCols=[c for c in usable if c != target], outputCol="__x").transform(table)
+
+    cur = keep(with_features(df.select(
+        *[F.coalesce(F.col(c).cast("double"), F.lit(stats[f"m_{c}"])).alias(c) for c in usable],
+        F.array(*[F.col(c).isNull() for c in gappy]).alias("__gaps"),
+        F.struct(F.lit(0).alias("__none"), *rest).alias("__rest")), 0))
     for r in range(rounds):
-        prev = cur.withColumns({f"__prev_{c}": F.col(c) for c in gappy})
-        step = prev
-        cached = []
+        step, change = cur, 0.0
         for i, c in enumerate(gappy):
-            others = [o for o in usable if o != c]
-            va = VectorAssembler(inputCols=others, outputCol="__x")
+            gap = F.col("__gaps")[i]
             rf = RandomForestRegressor(featuresCol="__x", labelCol=c, predictionCol="__pred", numTrees=trees,
                                        maxDepth=max_depth, seed=seed + r * len(gappy) + i)
-            model = rf.fit(va.transform(step.where(~F.col(_missing_flag(c)))))
-            nxt = (model.transform(va.transform(step))
-                   .withColumn(c, F.when(F.col(_missing_flag(c)), F.col("__pred")).otherwise(F.col(c)))
-                   .drop("__x", "__pred").cache())
-            nxt.count()
-            for old in cached:
-                old.unpersist()
-            cached = [nxt]
+            model = rf.fit(step.where(~gap))
+            filled = model.transform(step).select(
+                *[F.when(gap, F.col("__pred")).otherwise(F.col(c)).alias(c) if o == c else o for o in usable],
+                "__gaps", "__rest", F.col(c).alias("__before"))
+            nxt = with_features(filled, i + 1).cache()
+            change = max(change, nxt.agg(F.max(F.abs(F.col(c) - F.col("__before")))).first()[0] or 0.0)
+            if step is not cur:
+                step.unpersist()
             step = nxt
-        change = step.agg(F.greatest(*[F.max(F.abs(F.col(c) - F.col(f"__prev_{c}"))) for c in gappy],
-                                     F.lit(0.0))).first()[0] or 0.0
-        cur = keep(step.drop(*[f"__prev_{c}" for c in gappy]))
-        for old in cached:
-            old.unpersist()
+        cur = keep(step.drop("__before"))
+        step.unpersist()
         if change < threshold:
             break
-    return cur.select(*order)
+    return cur.select(*[F.col(c) if c in usable else F.col(f"__rest.{c}").alias(c) for c in df.columns])

@@ -75,6 +75,19 @@ def test_tree_shap_adds_up_to_the_boosted_margin(spark):
         assert phi + base == pytest.approx(m, abs=1e-9)
 
 
+def test_iterative_imputation_rewrites_only_what_it_fills(spark):
+    stored = []
+
+    def keep(table):
+        stored.append(table.columns)
+        return table.cache()
+    rows = [(i, f"t{i}", None if i % 3 == 0 else float(i), None if i % 4 == 0 else 2.0 * i) for i in range(24)]
+    df = spark.createDataFrame(rows, "id long, name string, a double, b double")
+    out = impute_iterative(df, ["a", "b"], rounds=2, trees=2, max_depth=2, materialize=keep)
+    assert {(r["id"], r["name"]) for r in out.collect()} == {r[:2] for r in rows}
+    assert all(set(columns) == {"a", "b", "__x", "__gaps", "__rest"} for columns in stored)
+
+
 def test_iterative_imputation_fills_only_gaps(spark):
     rnd = random.Random(5)
     rows = []
